@@ -1,0 +1,18 @@
+"""Reference SQL for queries whose result plain SQL can state.
+
+Each ``<query>.sql`` file in this folder is DuckDB SQL over the raw tables
+(registered as views under their table names) computing the same rows as
+the query of that name.  The tests compare the Spark jobs with them.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def reference_sql() -> dict[str, str]:
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text()
+    return dict(sorted(out.items()))
