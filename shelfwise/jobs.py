@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.config import DEFAULT_AS_OF
 from pyspark.sql import functions as F
 
-from shelfwise.operators import catalogue, features, ingest, pricing, reports, risk
+from shelfwise.operators import catalogue, features, ingest, matching, pricing, recommend, reports, risk
 from shelfwise.sources.tables import read_table
 
 
@@ -298,3 +298,40 @@ def histograms(spark, tables_dir, as_of=DEFAULT_AS_OF, bins=30):
 
 def diet_compliance(spark, tables_dir):
     return catalogue.diet_compliance(read_table(spark, tables_dir, "purchases"))
+
+
+# ---- matching and rule-based recommendations -----------------------------------------------------
+
+def compatible_pairs(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    return matching.compatible_pairs(read_table(spark, tables_dir, "shoppers"), _scored(spark, tables_dir, as_of))
+
+
+def points_recommendations(spark, tables_dir, as_of=DEFAULT_AS_OF, n=5, urgency_weight=0.3):
+    return recommend.points_recommendations(
+        read_table(spark, tables_dir, "shoppers"), _scored(spark, tables_dir, as_of), n, urgency_weight)
+
+
+def at_risk_campaign(spark, tables_dir, as_of=DEFAULT_AS_OF, n=3):
+    return recommend.at_risk_campaign(read_table(spark, tables_dir, "shoppers"), _scored(spark, tables_dir, as_of), n)
+
+
+def rule_recommendations(spark, tables_dir, as_of=DEFAULT_AS_OF, n=10):
+    return recommend.rule_recommendations(read_table(spark, tables_dir, "shoppers"), _scored(spark, tables_dir, as_of), n)
+
+
+def popular_expiring(spark, tables_dir, as_of=DEFAULT_AS_OF, n=10):
+    return recommend.popular_expiring(read_table(spark, tables_dir, "shoppers"), _scored(spark, tables_dir, as_of),
+                                      read_table(spark, tables_dir, "purchases"), n)
+
+
+def plan_coverage(spark, tables_dir, as_of=DEFAULT_AS_OF, conversion_rate=0.3):
+    frame = _scored(spark, tables_dir, as_of)
+    plan = recommend.at_risk_campaign(read_table(spark, tables_dir, "shoppers"), frame, 3)
+    return recommend.plan_coverage(plan, frame, conversion_rate)
+
+
+def recommendation_audit(spark, tables_dir, as_of=DEFAULT_AS_OF, n=5):
+    shoppers = read_table(spark, tables_dir, "shoppers")
+    frame = _scored(spark, tables_dir, as_of)
+    lists = recommend.points_recommendations(shoppers, frame, n)
+    return recommend.recommendation_audit(shoppers, read_table(spark, tables_dir, "purchases"), lists, n)
