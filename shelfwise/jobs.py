@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.config import DEFAULT_AS_OF
 from pyspark.sql import functions as F
 
-from shelfwise.operators import catalogue, features, ingest, matching, pricing, recommend, reports, risk
+from shelfwise.operators import catalogue, collaborative, content, features, hybrid, ingest, matching, pricing, recommend, reports, risk
 from shelfwise.sources.tables import read_table
 
 
@@ -335,3 +335,98 @@ def recommendation_audit(spark, tables_dir, as_of=DEFAULT_AS_OF, n=5):
     frame = _scored(spark, tables_dir, as_of)
     lists = recommend.points_recommendations(shoppers, frame, n)
     return recommend.recommendation_audit(shoppers, read_table(spark, tables_dir, "purchases"), lists, n)
+
+
+# ---- content matching ------------------------------------------------------------------------------
+
+def content_text(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    products = read_table(spark, tables_dir, "products")
+    return content.content_text(features.with_days(products, as_of))
+
+
+def tfidf_vectors(spark, tables_dir, as_of=DEFAULT_AS_OF, max_features=100, stop_words=None):
+    products = read_table(spark, tables_dir, "products")
+    return content.tfidf_vectors(content.content_text(features.with_days(products, as_of)), max_features, stop_words)
+
+
+def content_vectors(spark, tables_dir, as_of=DEFAULT_AS_OF, text_weight=0.6, numeric_weight=0.4):
+    products = read_table(spark, tables_dir, "products")
+    return content.content_vectors(features.with_days(products, as_of), text_weight, numeric_weight)
+
+
+def similar_products(spark, tables_dir, as_of=DEFAULT_AS_OF, k=10):
+    products = read_table(spark, tables_dir, "products")
+    return content.similar_products(features.with_days(products, as_of), k)
+
+
+def content_recommendations(spark, tables_dir, as_of=DEFAULT_AS_OF, n=10):
+    neighbours = similar_products(spark, tables_dir, as_of, n)
+    return content.content_recommendations(_scored(spark, tables_dir, as_of), neighbours, n)
+
+
+# ---- collaborative and hybrid recommendations --------------------------------------------------------
+
+def interaction_strengths(spark, tables_dir):
+    return collaborative.interaction_strengths(read_table(spark, tables_dir, "purchases"))
+
+
+def _factors(spark, tables_dir, k):
+    strengths = collaborative.interaction_strengths(read_table(spark, tables_dir, "purchases")).persist()
+    return strengths, collaborative.factorize(strengths, k)
+
+
+def interaction_factors(spark, tables_dir, k=50):
+    strengths, factors = _factors(spark, tables_dir, k)
+    return collaborative.interaction_factors(strengths, factors)
+
+
+def collaborative_recommendations(spark, tables_dir, as_of=DEFAULT_AS_OF, n=10, k=50):
+    shoppers = read_table(spark, tables_dir, "shoppers")
+    frame = _scored(spark, tables_dir, as_of)
+    strengths, factors = _factors(spark, tables_dir, k)
+    popular = recommend.popular_expiring(shoppers, frame, read_table(spark, tables_dir, "purchases"), n)
+    return collaborative.collaborative_recommendations(shoppers, frame, strengths, factors, popular, n)
+
+
+def hybrid_recommendations(spark, tables_dir, as_of=DEFAULT_AS_OF, n=10, k=50):
+    shoppers = read_table(spark, tables_dir, "shoppers")
+    purchases = read_table(spark, tables_dir, "purchases")
+    frame = _scored(spark, tables_dir, as_of)
+    strengths, factors = _factors(spark, tables_dir, k)
+    recs = content_recommendations(spark, tables_dir, as_of, n)
+    popular = recommend.popular_expiring(shoppers, frame, purchases, n)
+    return hybrid.hybrid_recommendations(shoppers, frame, purchases, strengths, factors, recs, popular, n)
+
+
+def _content_vecs(spark, tables_dir, as_of):
+    products = read_table(spark, tables_dir, "products")
+    return content.dense_vectors(content.content_vectors(features.with_days(products, as_of))).persist()
+
+
+def hybrid_full(spark, tables_dir, as_of=DEFAULT_AS_OF, n=5, k=50):
+    shoppers = read_table(spark, tables_dir, "shoppers")
+    purchases = read_table(spark, tables_dir, "purchases")
+    _, factors = _factors(spark, tables_dir, k)
+    return hybrid.hybrid_full(shoppers, _scored(spark, tables_dir, as_of), purchases, factors,
+                              _content_vecs(spark, tables_dir, as_of), n)
+
+
+def top_user_plan(spark, tables_dir, as_of=DEFAULT_AS_OF, top_users=10, n=5, k=50):
+    shoppers = read_table(spark, tables_dir, "shoppers")
+    purchases = read_table(spark, tables_dir, "purchases")
+    _, factors = _factors(spark, tables_dir, k)
+    chosen = hybrid.top_users(purchases, shoppers, top_users)
+    return hybrid.hybrid_full(shoppers, _scored(spark, tables_dir, as_of), purchases, factors,
+                              _content_vecs(spark, tables_dir, as_of), n, users=chosen)
+
+
+def similar_users(spark, tables_dir, k=10):
+    strengths = collaborative.interaction_strengths(read_table(spark, tables_dir, "purchases"))
+    return collaborative.similar_users(strengths, k)
+
+
+def neighbor_deals(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    products = read_table(spark, tables_dir, "products")
+    return collaborative.neighbor_deals(
+        read_table(spark, tables_dir, "shoppers"), features.with_days(products, as_of),
+        read_table(spark, tables_dir, "purchases"), read_table(spark, tables_dir, "seen_offers"))

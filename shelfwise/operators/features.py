@@ -300,3 +300,12 @@ def scored_products(products: DataFrame, purchases: DataFrame, as_of) -> DataFra
 def live(frame: DataFrame) -> DataFrame:
     """Lots not yet expired: d > 0 (a lot expiring today is not live)."""
     return frame.where(F.col("d") > 0)
+
+
+def with_days(products: DataFrame, as_of) -> DataFrame:
+    """Normalised lots with ``d`` and ``disc`` only: enough for content matching."""
+    p = normalize_products(products)
+    return p.withColumns({
+        "d": days_until(F.col("expiry_date"), as_of),
+        "disc": F.col("current_discount_percent").cast("double"),
+    })
