@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.config import DEFAULT_AS_OF
 from pyspark.sql import functions as F
 
-from shelfwise.operators import catalogue, collaborative, content, features, hybrid, ingest, matching, pricing, recommend, reports, risk
+from shelfwise.operators import catalogue, collaborative, content, features, hybrid, ingest, ledger, matching, pricing, recommend, reports, risk
 from shelfwise.sources.tables import read_table
 
 
@@ -430,3 +430,48 @@ def neighbor_deals(spark, tables_dir, as_of=DEFAULT_AS_OF):
     return collaborative.neighbor_deals(
         read_table(spark, tables_dir, "shoppers"), features.with_days(products, as_of),
         read_table(spark, tables_dir, "purchases"), read_table(spark, tables_dir, "seen_offers"))
+
+
+# ---- ledger and streams ----------------------------------------------------------------------------
+
+def price_orders(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    return ledger.price_orders(read_table(spark, tables_dir, "order_requests"), _scored(spark, tables_dir, as_of),
+                               read_table(spark, tables_dir, "products"), read_table(spark, tables_dir, "shoppers"))
+
+
+def apply_purchases(spark, tables_dir):
+    out = ledger.apply_purchases(read_table(spark, tables_dir, "purchases"), read_table(spark, tables_dir, "products"),
+                                 read_table(spark, tables_dir, "shoppers"))
+    return out["products"]
+
+
+def stock_ledger_batch(spark, tables_dir):
+    return ledger.stock_ledger(read_table(spark, tables_dir, "order_requests"), read_table(spark, tables_dir, "products"),
+                               read_table(spark, tables_dir, "shoppers"))
+
+
+def stream_stock_ledger(spark, tables_dir):
+    """Run the streaming ledger over the order requests to completion and return its rows."""
+    from shelfwise.session import new_run_dir
+    from shelfwise.sources.tables import table_path
+    from shelfwise.streaming.ledger import read_ledger, run_ledger
+
+    run = new_run_dir(spark, "stock-ledger")
+    query = run_ledger(spark, table_path(tables_dir, "order_requests"), read_table(spark, tables_dir, "products"),
+                       read_table(spark, tables_dir, "shoppers"), f"{run}/output", f"{run}/checkpoint")
+    query.awaitTermination()
+    return read_ledger(spark, f"{run}/output")
+
+
+def stream_feedback_retrain(spark, tables_dir, as_of=DEFAULT_AS_OF, retrain_every=100, k=50):
+    """Run the feedback stream to completion and return its retraining log."""
+    from shelfwise.session import new_run_dir
+    from shelfwise.sources.tables import table_path
+    from shelfwise.streaming.feedback import read_retrain_log, run_feedback
+
+    run = new_run_dir(spark, "feedback")
+    products = read_table(spark, tables_dir, "products")
+    query = run_feedback(spark, table_path(tables_dir, "feedback"), read_table(spark, tables_dir, "purchases"),
+                         features.with_days(products, as_of), run, retrain_every, k)
+    query.awaitTermination()
+    return read_retrain_log(spark, run)
