@@ -475,3 +475,42 @@ def stream_feedback_retrain(spark, tables_dir, as_of=DEFAULT_AS_OF, retrain_ever
                          features.with_days(products, as_of), run, retrain_every, k)
     query.awaitTermination()
     return read_retrain_log(spark, run)
+
+
+# ---- validation, refresh and the classifier ----------------------------------------------------------
+
+def validate_tables(spark, tables_dir):
+    from shelfwise.operators.validation import validate_tables as validate
+
+    return validate(read_table(spark, tables_dir, "shoppers"), read_table(spark, tables_dir, "products"),
+                    read_table(spark, tables_dir, "purchases"))
+
+
+def nightly_refresh(spark, tables_dir, as_of=DEFAULT_AS_OF, k=50):
+    from shelfwise.plans.refresh import nightly_refresh as refresh
+    from shelfwise.session import new_run_dir
+
+    return refresh(spark, read_table(spark, tables_dir, "products"), read_table(spark, tables_dir, "purchases"),
+                   as_of, new_run_dir(spark, "refresh"), k)
+
+
+def _classifier(spark, tables_dir, as_of, seed):
+    from shelfwise.operators import classifier
+
+    feats = classifier.classifier_features(_scored(spark, tables_dir, as_of), seed).persist()
+    model = classifier.train_risk_classifier(feats, seed)
+    return feats, model
+
+
+def risk_classifier(spark, tables_dir, as_of=DEFAULT_AS_OF, seed=42):
+    from shelfwise.operators import classifier
+
+    feats, model = _classifier(spark, tables_dir, as_of, seed)
+    return classifier.score_lots(model, feats)
+
+
+def classifier_report(spark, tables_dir, as_of=DEFAULT_AS_OF, seed=42):
+    from shelfwise.operators import classifier
+
+    feats, model = _classifier(spark, tables_dir, as_of, seed)
+    return classifier.classifier_report(classifier.score_lots(model, feats), model)
