@@ -514,3 +514,8 @@ def classifier_report(spark, tables_dir, as_of=DEFAULT_AS_OF, seed=42):
 
     feats, model = _classifier(spark, tables_dir, as_of, seed)
     return classifier.classifier_report(classifier.score_lots(model, feats), model)
+
+
+def approx_similar_products(spark, tables_dir, as_of=DEFAULT_AS_OF, k=10, seed=42):
+    products = read_table(spark, tables_dir, "products")
+    return content.approx_similar_products(features.with_days(products, as_of), k, seed=seed)

@@ -2,17 +2,33 @@
 
 Each ``<query>.sql`` file in this folder is DuckDB SQL over the raw tables
 (registered as views under their table names) computing the same rows as
-the query of that name.  The tests compare the Spark jobs with them.
+the query of that name.  A file whose first line is ``-- uses: NAME``
+builds on the common table expressions of ``NAME.sql``.  The tests compare
+the Spark jobs with these statements.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+PRELUDES = {"product_frame"}
+
+
+def _text(name: str) -> str:
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+
 
 def reference_sql() -> dict[str, str]:
+    """Complete SQL per query name."""
     out = {}
     for entry in resources.files(__name__).iterdir():
-        if entry.name.endswith(".sql"):
-            out[entry.name[:-4]] = entry.read_text()
+        name = entry.name[:-4] if entry.name.endswith(".sql") else None
+        if name is None or name in PRELUDES:
+            continue
+        body = entry.read_text()
+        first = body.splitlines()[0] if body else ""
+        if first.startswith("-- uses:"):
+            prelude = first.split(":", 1)[1].strip()
+            body = "WITH " + _text(prelude) + "\n" + body
+        out[name] = body
     return dict(sorted(out.items()))
