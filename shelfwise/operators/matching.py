@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.joins import join_small
 from shelfwise.functions.normalize import diet_rank
 from shelfwise.operators.ingest import normalize_shoppers
 
@@ -41,7 +42,7 @@ def compatible(groups: DataFrame, lots: DataFrame) -> DataFrame:
     ``allergens``.  Both lists are already trimmed, lower-cased and free of
     nulls, so ``arrays_overlap`` is never null.
     """
-    pairs = groups.join(lots_by_rank(lots), "diet_rank", "inner")
+    pairs = join_small(lots_by_rank(lots), groups, ["diet_rank"], salt_key="product_id")
     return pairs.where(~F.arrays_overlap(F.col("allergies"), F.col("allergens")))
 
 
@@ -52,8 +53,8 @@ def compatible_pairs(shoppers: DataFrame, frame: DataFrame) -> DataFrame:
     lots = frame.where(F.col("d") > 0).select(
         "product_id", F.col("diet_type").alias("lot_diet"), "allergens")
     lots = lots.withColumnRenamed("lot_diet", "diet_type")
-    pairs = profiles.withColumnRenamed("diet_type", "profile_diet").join(
-        lots_by_rank(lots), "diet_rank", "inner").where(~F.arrays_overlap(F.col("allergies"), F.col("allergens")))
+    pairs = join_small(lots_by_rank(lots), profiles.withColumnRenamed("diet_type", "profile_diet"), ["diet_rank"],
+                       salt_key="product_id").where(~F.arrays_overlap(F.col("allergies"), F.col("allergens")))
     return pairs.select(F.col("profile_diet").alias("diet_type"), "allergies", "product_id", "shoppers")
 
 
@@ -101,8 +102,9 @@ def profile_top_n(shoppers: DataFrame, candidates: DataFrame, base_score: dict,
         cand = cand.where(F.col("score") > 0)
     order = [F.round("score", 9).desc()] + tie_order
     top = top_per_group(cand, ["diet_rank", "allergies", "prefers_discount", "preferred_categories"], order, n)
-    return profiles.select("user_id", "diet_rank", "allergies", "prefers_discount", "preferred_categories").join(
-        top, ["diet_rank", "allergies", "prefers_discount", "preferred_categories"], "inner")
+    users = profiles.select("user_id", "diet_rank", "allergies", "prefers_discount", "preferred_categories")
+    return join_small(users, top, ["diet_rank", "allergies", "prefers_discount", "preferred_categories"],
+                      salt_key="user_id")
 
 
 def group_top_n(shoppers: DataFrame, candidates: DataFrame, score: F.Column, n: int, tie_order: list) -> DataFrame:
@@ -112,4 +114,5 @@ def group_top_n(shoppers: DataFrame, candidates: DataFrame, score: F.Column, n:
     pairs = compatible(groups, candidates).withColumn("score", score)
     order = [F.round("score", 9).desc()] + tie_order
     top = top_per_group(pairs, ["diet_rank", "allergies"], order, n)
-    return profiles.select("user_id", "diet_rank", "allergies").join(top, ["diet_rank", "allergies"], "inner")
+    users = profiles.select("user_id", "diet_rank", "allergies")
+    return join_small(users, top, ["diet_rank", "allergies"], salt_key="user_id")

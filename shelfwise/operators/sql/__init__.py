@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-PRELUDES = {"product_frame"}
+PRELUDES = {"product_frame", "shopper_frame"}
 
 
 def _text(name: str) -> str:
@@ -28,7 +28,7 @@ def reference_sql() -> dict[str, str]:
         body = entry.read_text()
         first = body.splitlines()[0] if body else ""
         if first.startswith("-- uses:"):
-            prelude = first.split(":", 1)[1].strip()
-            body = "WITH " + _text(prelude) + "\n" + body
+            preludes = [p.strip() for p in first.split(":", 1)[1].split(",")]
+            body = "WITH " + ",\n".join(_text(p).rstrip() for p in preludes) + "\n" + body
         out[name] = body
     return dict(sorted(out.items()))

@@ -37,6 +37,8 @@ def _norm(v):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
+    if hasattr(v, "item"):
+        return _norm(v.item())
     if isinstance(v, bool):
         return bool(v)
     if isinstance(v, int):
@@ -48,8 +50,7 @@ def rows_of(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     df = df[columns]
     out = []
     for rec in df.itertuples(index=False):
-        out.append(tuple(_norm(x.item() if hasattr(x, "item") and not isinstance(x, (list, tuple)) else x)
-                         for x in rec))
+        out.append(tuple(_norm(x) for x in rec))
     return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
