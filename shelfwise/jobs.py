@@ -445,7 +445,7 @@ def apply_purchases(spark, tables_dir):
     return out["products"]
 
 
-def stock_ledger_batch(spark, tables_dir):
+def stock_ledger(spark, tables_dir):
     return ledger.stock_ledger(read_table(spark, tables_dir, "order_requests"), read_table(spark, tables_dir, "products"),
                                read_table(spark, tables_dir, "shoppers"))
 
