@@ -29,7 +29,7 @@ def clean_list(col: Column, lower: bool = True) -> Column:
     items = F.transform(F.coalesce(col, F.array().cast("array<string>")),
                         lambda x: F.lower(F.trim(x)) if lower else F.trim(x))
     items = F.filter(items, lambda x: x.isNotNull() & (x != ""))
-    return F.array_sort(F.array_distinct(items))
+    return F.sort_array(F.array_distinct(items))
 
 
 def parse_list_text(col: Column, lower: bool = True) -> Column:
