@@ -11,13 +11,20 @@ from __future__ import annotations
 
 from importlib import resources
 
-PRELUDES = {"product_frame", "shopper_frame"}
+PRELUDES = {"product_frame", "shopper_frame", "content_frame"}
 
 
 def _text(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
 
 
+def _word_list() -> str:
+    """The English stop words as a SQL list literal."""
+    from shelfwise.operators.content import english_stop_words
+
+    return "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in english_stop_words()) + "]"
+
+
 def reference_sql() -> dict[str, str]:
     """Complete SQL per query name."""
     out = {}
@@ -30,5 +37,7 @@ def reference_sql() -> dict[str, str]:
         if first.startswith("-- uses:"):
             preludes = [p.strip() for p in first.split(":", 1)[1].split(",")]
             body = "WITH " + ",\n".join(_text(p).rstrip() for p in preludes) + "\n" + body
+        if "{english_stop_words}" in body:
+            body = body.replace("{english_stop_words}", _word_list())
         out[name] = body
     return dict(sorted(out.items()))
