@@ -371,8 +371,21 @@ def interaction_strengths(spark, tables_dir):
 
 
 def _factors(spark, tables_dir, k):
-    strengths = collaborative.interaction_strengths(read_table(spark, tables_dir, "purchases")).persist()
-    return strengths, collaborative.factorize(strengths, k)
+    """Strengths and rank-k factors, written once to the work folder and read back.
+
+    Later stages read the written tables instead of re-deriving them, and a
+    lost executor costs a re-read, not a new factorisation.
+    """
+    from shelfwise.session import new_run_dir
+
+    run = new_run_dir(spark, "factors")
+    collaborative.interaction_strengths(read_table(spark, tables_dir, "purchases")).write.parquet(f"{run}/strengths")
+    strengths = spark.read.parquet(f"{run}/strengths")
+    factors = collaborative.factorize(strengths, k)
+    factors.user_factors.write.parquet(f"{run}/user_factors")
+    factors.product_factors.write.parquet(f"{run}/product_factors")
+    return strengths, collaborative.Factors(spark.read.parquet(f"{run}/user_factors"),
+                                            spark.read.parquet(f"{run}/product_factors"), factors.k)
 
 
 def interaction_factors(spark, tables_dir, k=50):
