@@ -19,9 +19,15 @@ from shelfwise.sources.tables import read_table
 
 
 def _scored(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The scored product frame, kept once per job.
+
+    It is one row per lot and is read several times by most jobs.  Keeping
+    it also stops filters on its scores from being rewritten into the long
+    expressions that compute them.
+    """
     products = read_table(spark, tables_dir, "products")
     purchases = read_table(spark, tables_dir, "purchases")
-    return features.scored_products(products, purchases, as_of)
+    return features.scored_products(products, purchases, as_of).persist()
 
 
 # ---- product features --------------------------------------------------------------------------
