@@ -10,6 +10,15 @@ Streaming.  The ``jobs`` module wraps each operator as a job over a folder
 of Parquet tables.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from shelfwise.config import DEFAULT_AS_OF
 
+# Functions that run inside tasks (block scoring, the ledger fold, stream
+# state) are shipped with the task itself, so executors need no copy of
+# this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["DEFAULT_AS_OF"]
