@@ -131,7 +131,7 @@ def read_csv(spark: SparkSession, path: str, table: str) -> DataFrame:
         if f.name not in present:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
         elif isinstance(f.dataType, T.ArrayType):
-            cols.append(_text_to_array(F.col(f.name)).alias(f.name))
+            cols.append(_text_to_array(F.col(f.name)).cast(f.dataType).alias(f.name))
         else:
             cols.append(F.expr(f"try_cast(`{f.name}` as {f.dataType.simpleString()})").alias(f.name))
     return raw.select(cols)
