@@ -155,7 +155,8 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
         ])
     writer = out.write.mode(mode).format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        # Quotes inside fields are doubled, as the CSV reader expects.
+        writer = writer.option("header", True).option("escape", '"')
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
