@@ -33,6 +33,10 @@ def _norm(v):
         return text[:10] if text.endswith(" 00:00:00") else text
     if isinstance(v, dt.date):
         return str(v)
+    if hasattr(v, "asDict"):
+        v = v.asDict()
+    if isinstance(v, dict):
+        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "tolist"):
