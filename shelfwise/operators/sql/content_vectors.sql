@@ -1,21 +1,2 @@
 -- uses: content_frame
-, coded AS (
-  SELECT product_id, price_mrp::DOUBLE AS price_mrp, weight_grams::DOUBLE AS weight_grams,
-         shelf_life_days::DOUBLE AS shelf_life_days, disc AS discount,
-         (dense_rank() OVER (ORDER BY diet_type) - 1)::DOUBLE AS diet_code,
-         (dense_rank() OVER (ORDER BY category) - 1)::DOUBLE AS category_code
-  FROM texts
-),
-long AS (
-  UNPIVOT coded ON price_mrp, weight_grams, shelf_life_days, discount, diet_code, category_code
-  INTO NAME feature VALUE x
-),
-z AS (
-  SELECT product_id, feature,
-         0.4e0 * CASE WHEN stddev_pop(x) OVER (PARTITION BY feature) = 0 THEN 0e0
-                      ELSE (x - AVG(x) OVER (PARTITION BY feature)) / stddev_pop(x) OVER (PARTITION BY feature) END AS value
-  FROM long
-)
-SELECT product_id, term AS feature, 0.6e0 * weight AS value FROM weights WHERE weight <> 0
-UNION ALL
-SELECT product_id, feature, value FROM z WHERE value <> 0
+SELECT product_id, feature, value FROM vectors
