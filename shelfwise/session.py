@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -38,8 +39,9 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach.  Only when the session has none (a local run or
-    a test) is a fresh local folder created and registered.
+    every executor can reach.  A session without one gets a fresh local folder
+    when it runs on one machine; on a cluster that is an error, because each
+    executor would write to its own disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -49,6 +51,8 @@ def work_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir()
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="shelfwise-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir()
@@ -56,8 +60,6 @@ def work_dir(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the work folder for one run of one job."""
-    import uuid
-
     base = work_dir(spark)
     return _join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
