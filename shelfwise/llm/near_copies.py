@@ -15,8 +15,8 @@ from shelfwise.llm.links import connected_components, deal_tiles, roots_of
 
 SHINGLE_WORDS = 5
 #: Sorted orders of the forest, and the values that two documents must share to be neighbours in one.
-#: At similarity 0.75 a pair is missed by all 16 orders once in 400 times.
-ORDERS = 16
+#: At similarity 0.75 a pair is missed by all 20 orders once in 2,000 times.
+ORDERS = 20
 DEPTH = 4
 #: Neighbours at most this far apart in an order are compared one by one; a region that is denser
 #: becomes one cluster as it is.
