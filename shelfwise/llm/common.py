@@ -26,6 +26,17 @@ def words_of(text: Column) -> Column:
     return F.when(trimmed == "", none).otherwise(F.split(trimmed, r"[\x20\x09-\x0D]+"))
 
 
+def packed(docs: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns, and all others inside ``other``, where no name can clash with new ones."""
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in used]
+    return docs.select(*used, F.struct(*rest or [F.lit(0).alias("none")]).alias("other"))
+
+
+def unpacked(columns: list[str], *used: str) -> list[Column]:
+    """The original ``columns`` of a frame made by ``packed``, in their order."""
+    return [F.col(c) if c in used else F.col("other")[c].alias(c) for c in columns]
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 

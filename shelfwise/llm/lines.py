@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import SPACES, corpus_table, written
+from shelfwise.llm.common import SPACES, corpus_table, packed, unpacked, written
 
 #: Letters whose counts every candidate carries.  An edit changes at most two counts by one, so lines
 #: whose counts differ more need no edit distance.
@@ -79,7 +79,9 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20)
     ``n_lines`` and ``n_dropped``.  Null texts stay null with no lines.  Rows
     equal in doc_id and text count as one document.
     """
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    keyed = packed(docs.select(*[F.col(f"`{c}`") for c in columns]), "doc_id", "text").withColumn(
+        "text_key", F.xxhash64("text"))
     lines = keyed.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(
         F.length(F.btrim("line", F.lit(SPACES))) >= least_chars).withColumns(
         {"line_hash": F.xxhash64("line"), "line_check": F.hash("line")})
@@ -92,23 +94,22 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20)
     kept = firsts.drop("line").join(close, "line_hash", "left").where("close is null").select(
         F.col("first_doc").alias("doc_id"), F.col("first_key").alias("text_key"), F.col("first_line").alias("line_no"))
     stay = kept.groupBy("doc_id", "text_key").agg(F.collect_list("line_no").alias("stay"))
-    names = [F.col(f"d.{c}") for c in docs.columns if c != "text"]
     joined = keyed.alias("d").join(stay.alias("s"), F.col("d.doc_id").eqNullSafe(F.col("s.doc_id"))
                                    & (F.col("d.text_key") == F.col("s.text_key")), "left")
     every = F.split("d.text", "\n")
     none = F.array().cast("array<int>")
-    split = joined.select(*names, F.col("d.text").alias("text"), every.alias("all_lines"),
+    split = joined.select("d.doc_id", "d.other", "d.text", every.alias("all_lines"),
                           F.coalesce("s.stay", none).alias("stay"))
     short = F.filter(F.transform("all_lines", lambda line, i: F.when(
         F.length(F.btrim(line, F.lit(SPACES))) < least_chars, i)), lambda i: i.isNotNull())
     numbered = split.withColumn("left_lines", F.array_sort(F.concat("stay", F.coalesce(short, none))))
     n_lines, n_left = F.coalesce(F.size("all_lines"), F.lit(0)), F.size("left_lines")
     rest = F.array_join(F.transform("left_lines", lambda i: F.get(F.col("all_lines"), i)), "\n")
-    return numbered.select(
-        *[F.when(n_left == n_lines, F.col("text")).otherwise(rest).alias("text") if c == "text" else F.col(c)
-          for c in docs.columns],
-        F.when(F.col("text").isNull(), 0).otherwise(n_lines).alias("n_lines"),
-        F.when(F.col("text").isNull(), 0).otherwise(n_lines - n_left).alias("n_dropped"))
+    found = F.col("text").isNotNull()
+    return numbered.withColumns({
+        "n_lines": F.when(found, n_lines).otherwise(0), "n_dropped": F.when(found, n_lines - n_left).otherwise(0),
+        "text": F.when(n_left == n_lines, F.col("text")).when(found, rest),
+    }).select(*unpacked(columns, "doc_id", "text"), "n_lines", "n_dropped")
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.common import corpus_table, words_of
+from shelfwise.llm.common import corpus_table, packed, unpacked, words_of
 
 #: Documents of one source and size class are dealt over this many strata, so a source
 #: that holds most of the corpus is still numbered by many tasks.
@@ -51,7 +51,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
 
     Adds ``mix_size`` (words), ``mix_source_size``, ``mix_target`` and
     ``mix_copies`` to the rows of ``docs`` (doc_id, text, source and any other
-    columns).  Every document of a source expects target / size copies.  The
+    columns; old ones of these names are replaced).  Every document of a source expects target / size copies.  The
     expectations are summed along the documents of the source, ordered by size
     class and size, and a document is taken once for every whole number that
     the running sum plus one random offset crosses.  Neighbours in that order
@@ -61,7 +61,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
     of only such documents has target 0 and gives no copies.  Null sources form
     one source.  Repeated rows count each time.  Reruns agree.
     """
-    sized = docs.withColumn("mix_size", F.size(words_of(F.col("text"))).cast("long")).withColumns({
+    used = ("doc_id", "text", "source")
+    columns = [c for c in docs.columns if c not in ("mix_size", "mix_source_size", "mix_target", "mix_copies")]
+    sized = packed(docs.select(*[F.col(f"`{c}`") for c in columns]), *used).withColumn("mix_size", F.size(words_of(F.col("text"))).cast("long")).withColumns({
         "mix_class": F.floor(F.log2(F.col("mix_size") + 1.0) * 2).cast("int"),
         "mix_stratum": F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(STRATA)).cast("int"),
         "mix_source": F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")),
@@ -84,13 +86,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
     on = (F.col("mix_source") == F.col("s")) & (F.col("mix_class") == F.col("c")) & (F.col("mix_stratum") == F.col("t"))
     return ranked.join(plan, on).withColumn(
         "mix_copies", F.least(crossed, F.lit(int(-(-most // 1)))).cast("int")
-    ).select(*docs.columns, "mix_size", "mix_source_size", "mix_target", "mix_copies")
+    ).select(*unpacked(columns, *used), "mix_size", "mix_source_size", "mix_target", "mix_copies")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as many times as it is taken, with the columns of ``docs``."""
     taken = mix_sources(docs, **options).where("mix_copies > 0")
-    return taken.withColumn("mix_copy", F.explode(F.sequence(F.lit(1), F.col("mix_copies")))).select(*docs.columns)
+    copies = F.explode(F.sequence(F.lit(1), F.col("mix_copies"))).alias("mix_copy")
+    return taken.select("*", copies).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

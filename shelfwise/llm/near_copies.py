@@ -261,6 +261,12 @@ def near_copies(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     ).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
+def without_near_copies(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` but for those whose group of near-copies has a smaller doc_id."""
+    gone = near_copies(docs, **options).where(~F.col("kept")).select(F.col("doc_id").alias("gone_id"))
+    return docs.join(gone, F.col("doc_id") == F.col("gone_id"), "left_anti")
+
+
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the size of its shingle set, its group of near-copies and whether it is the one kept."""
     return near_copies(corpus_table(spark, tables_dir, "documents"))

@@ -46,7 +46,7 @@ def text_measures(docs: DataFrame) -> DataFrame:
     covered = F.aggregate(reach, F.lit(0).cast("bigint"), lambda total, x: total + x)
     stutters = F.size(F.filter("words", lambda w, i: w == F.get(F.col("words"), i - 1)))
     return measured.select(
-        "doc_id", "lang", "source",
+        "doc_id", "lang", "source", F.xxhash64("text").alias("text_key"),
         F.size("words").cast("long").alias("n_words"),
         F.length(F.translate(text, SPACES, "")).cast("long").alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
@@ -123,6 +123,14 @@ def judge_quality(docs: DataFrame, least_words: int = 20, most_repeated: float =
     return joined.withColumn("kept", ~F.col("base_failed") & ~unusual)
 
 
+def good_documents(docs: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps."""
+    bad = judge_quality(docs, **options).where(~F.col("kept")).select(
+        F.col("doc_id").alias("bad_id"), F.col("text_key").alias("bad_key"))
+    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("bad_id")) & (F.xxhash64("text") == F.col("bad_key")),
+                     "left_anti")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of each document, whether it fails the fixed rules and whether it is kept."""
     judged = judge_quality(corpus_table(spark, tables_dir, "documents"))
