@@ -114,15 +114,17 @@ class Block:
         """Keep the anchors that another document may have, and sort their suffixes."""
         use = (self.shared_here | elsewhere)[self.same]
         self.places, self.docs, self.bucket = self.places[use], self.docs[use], self.bucket[use]
-        after = self.places[:, None] + np.arange(WINDOW)
-        before = self.places[:, None] - np.arange(1, REACH)
-        last = len(self.data) - 1
-        keys = np.empty((len(use.nonzero()[0]), 8 + KEY_BYTES), dtype=np.uint8)
+        keys = np.empty((len(self.places), 8 + KEY_BYTES), dtype=np.uint8)
         keys[:, :8] = self.bucket.astype(">i8").view(np.uint8).reshape(-1, 8)
-        keys[:, 8:8 + WINDOW] = np.where(
-            after < self.offsets[self.docs + 1][:, None], self.data[np.minimum(after, last)], OUTSIDE)
-        keys[:, 8 + WINDOW:] = np.where(
-            before >= self.offsets[self.docs][:, None], self.data[np.maximum(before, 0)], OUTSIDE)
+        last = len(self.data) - 1
+        for low in range(0, len(keys), 1 << 14):
+            part = slice(low, low + (1 << 14))
+            after = self.places[part, None] + np.arange(WINDOW)
+            before = self.places[part, None] - np.arange(1, REACH)
+            keys[part, 8:8 + WINDOW] = np.where(
+                after < self.offsets[self.docs[part] + 1][:, None], self.data[np.minimum(after, last)], OUTSIDE)
+            keys[part, 8 + WINDOW:] = np.where(
+                before >= self.offsets[self.docs[part]][:, None], self.data[np.maximum(before, 0)], OUTSIDE)
         strings, first, self.entry = np.unique(
             keys.view(f"S{keys.shape[1]}").ravel(), return_index=True, return_inverse=True)
         self.keys, self.entry_bucket = keys[first][:, 8:], self.bucket[first]
@@ -179,8 +181,8 @@ def front_coded(keys: np.ndarray) -> tuple[np.ndarray, bytes]:
 
 def from_front_coded(shared: np.ndarray, rest: bytes, width: int) -> np.ndarray:
     own = np.arange(width) >= shared[:, None]
-    place = np.cumsum(own.ravel()).reshape(own.shape) - 1
-    row = np.maximum.accumulate(np.where(own, np.arange(len(shared))[:, None], 0), axis=0)
+    place = np.cumsum(own.ravel(), dtype=np.int32).reshape(own.shape) - 1
+    row = np.maximum.accumulate(np.where(own, np.arange(len(shared), dtype=np.int32)[:, None], 0), axis=0)
     return np.frombuffer(rest, np.uint8)[place[row, np.arange(width)]]
 
 
