@@ -18,7 +18,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 def drop_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without lines that repeat earlier ones; those that consisted of nothing else go."""
-    left = drop_repeated_lines(docs).where((F.col("n_dropped") == 0) | (F.size(words_of(F.col("text"))) > 0))
+    # Written first, or Spark would work out each text again inside the filter.
+    left = written(drop_repeated_lines(docs), "left-lines").where((F.col("n_dropped") == 0) | (F.size(words_of(F.col("text"))) > 0))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

@@ -49,15 +49,13 @@ def count_difference(a: Column, b: Column, n: int) -> Column:
 def close_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Lines that have an earlier line within ``edits`` edits: (line_hash).
 
-    ``lines`` has one row per different line: line_hash, line, first_doc,
-    first_line.
+    ``lines`` has one row per different line: line_hash, line, its letter counts
+    c1 and c2, first_doc, first_line.
     """
     half = len(LETTERS) // 2
-    described = lines.select("line_hash", "line", letter_counts(F.col("line"), LETTERS[:half]).alias("c1"),
-                             letter_counts(F.col("line"), LETTERS[half:]).alias("c2"))
-    filed = described.select(F.explode(segment_keys(F.col("line"), edits, False)).alias("key"),
+    filed = lines.select(F.explode(segment_keys(F.col("line"), edits, False)).alias("key"),
                              F.col("line_hash").alias("a"), F.col("c1").alias("a1"), F.col("c2").alias("a2"))
-    probes = described.select(F.explode(segment_keys(F.col("line"), edits, True)).alias("key"),
+    probes = lines.select(F.explode(segment_keys(F.col("line"), edits, True)).alias("key"),
                               F.col("line_hash").alias("b"), F.col("c1").alias("b1"), F.col("c2").alias("b2"))
     differ = count_difference(F.col("a1"), F.col("b1"), half) + count_difference(F.col("a2"), F.col("b2"), half)
     met = filed.join(probes, (filed.key == probes.key) & (F.col("a") != F.col("b")) & (differ <= 2 * edits))
@@ -87,11 +85,15 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20)
         {"line_hash": F.xxhash64("line"), "line_check": F.hash("line")})
     # The place of a line's first occurrence and its text travel together through one aggregate.
     place = F.struct("doc_id", "text_key", "line_no", "line")
+    half = len(LETTERS) // 2
+    first = F.col("first.line")
     firsts = written(lines.groupBy("line_hash", "line_check").agg(F.min(place).alias("first")).select(
         "line_hash", "line_check", F.col("first.doc_id").alias("first_doc"), F.col("first.text_key").alias("first_key"),
-        F.col("first.line_no").alias("first_line"), F.col("first.line").alias("line")), "first-lines")
+        F.col("first.line_no").alias("first_line"), first.alias("line"),
+        letter_counts(first, LETTERS[:half]).alias("c1"), letter_counts(first, LETTERS[half:]).alias("c2")),
+        "first-lines")
     close = close_lines(firsts, edits).withColumn("close", F.lit(True))
-    kept = firsts.drop("line").join(close, "line_hash", "left").where("close is null").select(
+    kept = firsts.join(close, "line_hash", "left").where("close is null").select(
         F.col("first_doc").alias("doc_id"), F.col("first_key").alias("text_key"), F.col("first_line").alias("line_no"))
     stay = kept.groupBy("doc_id", "text_key").agg(F.collect_list("line_no").alias("stay"))
     joined = keyed.alias("d").join(stay.alias("s"), F.col("d.doc_id").eqNullSafe(F.col("s.doc_id"))
