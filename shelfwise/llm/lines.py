@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.common import SPACES, corpus_table, packed, unpacked, written
 
-#: Letters whose counts every candidate carries.  An edit changes at most two counts by one, so lines
-#: whose counts differ more need no edit distance.
-LETTERS = "etaoinsrhlducmgp"
+#: Letters taken out of a line in three steps.  An edit changes each length that is left by at most
+#: one, so lines whose lengths differ more need no edit distance.
+LETTERS = ("earnudmp", "tislcg", "oh")
 
 
 def segment_keys(line: Column, edits: int, probing: bool) -> Column:
@@ -35,30 +35,33 @@ def segment_keys(line: Column, edits: int, probing: bool) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
-def letter_counts(line: Column, letters: str) -> Column:
-    """Counts of eight letters in one number, seven bits each."""
-    counts = [F.least(F.length(line) - F.length(F.replace(line, F.lit(c), F.lit(""))), F.lit(127)) for c in letters]
-    return reduce(lambda a, b: a + b, [F.shiftleft(n.cast("long"), 7 * k) for k, n in enumerate(counts)])
+def letter_counts(line: Column) -> Column:
+    """The lengths of a line after each removal of letters, in one number of 20 bits each."""
+    left, packed_counts = line, F.lit(0).cast("long")
+    for letters in LETTERS:
+        left = F.translate(left, letters, "")
+        packed_counts = F.shiftleft(packed_counts, 20) + F.least(F.length(left), F.lit((1 << 20) - 1))
+    return packed_counts
 
 
-def count_difference(a: Column, b: Column, n: int) -> Column:
-    part = [F.abs(F.shiftright(a, 7 * k).bitwiseAND(127) - F.shiftright(b, 7 * k).bitwiseAND(127)) for k in range(n)]
-    return reduce(lambda x, y: x + y, part)
+def counts_are_close(a: Column, b: Column, edits: int) -> Column:
+    parts = [F.abs(F.shiftright(a, 20 * k).bitwiseAND((1 << 20) - 1) - F.shiftright(b, 20 * k).bitwiseAND((1 << 20) - 1))
+             <= edits for k in range(len(LETTERS))]
+    return reduce(lambda x, y: x & y, parts)
 
 
 def close_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Lines that have an earlier line within ``edits`` edits: (line_hash).
 
     ``lines`` has one row per different line: line_hash, line, its letter counts
-    c1 and c2, first_doc, first_line.
+    counts, first_doc, first_line.
     """
-    half = len(LETTERS) // 2
     filed = lines.select(F.explode(segment_keys(F.col("line"), edits, False)).alias("key"),
-                             F.col("line_hash").alias("a"), F.col("c1").alias("a1"), F.col("c2").alias("a2"))
+                             F.col("line_hash").alias("a"), F.col("counts").alias("a_counts"))
     probes = lines.select(F.explode(segment_keys(F.col("line"), edits, True)).alias("key"),
-                              F.col("line_hash").alias("b"), F.col("c1").alias("b1"), F.col("c2").alias("b2"))
-    differ = count_difference(F.col("a1"), F.col("b1"), half) + count_difference(F.col("a2"), F.col("b2"), half)
-    met = filed.join(probes, (filed.key == probes.key) & (F.col("a") != F.col("b")) & (differ <= 2 * edits))
+                              F.col("line_hash").alias("b"), F.col("counts").alias("b_counts"))
+    close = counts_are_close(F.col("a_counts"), F.col("b_counts"), edits)
+    met = filed.join(probes, (filed.key == probes.key) & (F.col("a") != F.col("b")) & close)
     pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     one, two = (lines.select(F.col("line_hash").alias(k), F.col("line").alias(f"{k}_line"),
                              F.struct("first_doc", "first_line").alias(f"{k}_first")) for k in "ab")
@@ -85,13 +88,10 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 1, least_chars: int = 20)
         {"line_hash": F.xxhash64("line"), "line_check": F.hash("line")})
     # The place of a line's first occurrence and its text travel together through one aggregate.
     place = F.struct("doc_id", "text_key", "line_no", "line")
-    half = len(LETTERS) // 2
     first = F.col("first.line")
     firsts = written(lines.groupBy("line_hash", "line_check").agg(F.min(place).alias("first")).select(
         "line_hash", "line_check", F.col("first.doc_id").alias("first_doc"), F.col("first.text_key").alias("first_key"),
-        F.col("first.line_no").alias("first_line"), first.alias("line"),
-        letter_counts(first, LETTERS[:half]).alias("c1"), letter_counts(first, LETTERS[half:]).alias("c2")),
-        "first-lines")
+        F.col("first.line_no").alias("first_line"), first.alias("line"), letter_counts(first).alias("counts")), "first-lines")
     close = close_lines(firsts, edits).withColumn("close", F.lit(True))
     kept = firsts.join(close, "line_hash", "left").where("close is null").select(
         F.col("first_doc").alias("doc_id"), F.col("first_key").alias("text_key"), F.col("first_line").alias("line_no"))
