@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.common import SPACES, corpus_table, packed, unpacked, written
 
-#: Letters taken out of a line in three steps.  An edit changes each length that is left by at most
-#: one, so lines whose lengths differ more need no edit distance.
-LETTERS = ("earnudmp", "tislcg", "oh")
+#: Letters whose counts every candidate carries.  An edit changes each count by at most one, so lines
+#: whose counts differ more need no edit distance.
+LETTERS = "en"
+#: Candidate lines up to this number are sent to all tasks, so that the texts of the others stay put.
+FEW = 1_000_000
 
 
 def segment_keys(line: Column, edits: int, probing: bool) -> Column:
@@ -36,18 +38,8 @@ def segment_keys(line: Column, edits: int, probing: bool) -> Column:
 
 
 def letter_counts(line: Column) -> Column:
-    """The lengths of a line after each removal of letters, in one number of 20 bits each."""
-    left, packed_counts = line, F.lit(0).cast("long")
-    for letters in LETTERS:
-        left = F.translate(left, letters, "")
-        packed_counts = F.shiftleft(packed_counts, 20) + F.least(F.length(left), F.lit((1 << 20) - 1))
-    return packed_counts
-
-
-def counts_are_close(a: Column, b: Column, edits: int) -> Column:
-    parts = [F.abs(F.shiftright(a, 20 * k).bitwiseAND((1 << 20) - 1) - F.shiftright(b, 20 * k).bitwiseAND((1 << 20) - 1))
-             <= edits for k in range(len(LETTERS))]
-    return reduce(lambda x, y: x & y, parts)
+    """How often each of LETTERS is in a line."""
+    return F.array(*[F.length(line) - F.length(F.replace(line, F.lit(c), F.lit(""))) for c in LETTERS])
 
 
 def close_lines(lines: DataFrame, edits: int) -> DataFrame:
@@ -60,10 +52,14 @@ def close_lines(lines: DataFrame, edits: int) -> DataFrame:
                              F.col("line_hash").alias("a"), F.col("counts").alias("a_counts"))
     probes = lines.select(F.explode(segment_keys(F.col("line"), edits, True)).alias("key"),
                               F.col("line_hash").alias("b"), F.col("counts").alias("b_counts"))
-    close = counts_are_close(F.col("a_counts"), F.col("b_counts"), edits)
+    close = reduce(lambda x, y: x & y, [
+        F.abs(F.get("a_counts", F.lit(k)) - F.get("b_counts", F.lit(k))) <= edits for k in range(len(LETTERS))])
     met = filed.join(probes, (filed.key == probes.key) & (F.col("a") != F.col("b")) & close)
     pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    one, two = (lines.select(F.col("line_hash").alias(k), F.col("line").alias(f"{k}_line"),
+    pairs = written(pairs, "line-pairs")
+    asked = pairs.select(F.col("a").alias("line_hash")).union(pairs.select("b")).distinct()
+    texts = lines.join(F.broadcast(asked) if pairs.count() <= FEW else asked, "line_hash", "left_semi")
+    one, two = (texts.select(F.col("line_hash").alias(k), F.col("line").alias(f"{k}_line"),
                              F.struct("first_doc", "first_line").alias(f"{k}_first")) for k in "ab")
     near = pairs.join(one, "a").join(two, "b").where(F.levenshtein("a_line", "b_line", edits) >= 0)
     return near.select(F.when(F.col("a_first") < F.col("b_first"), F.col("b")).otherwise(F.col("a")).alias(
