@@ -5,6 +5,10 @@ Each job takes a Spark session and the folder holding the Parquet tables
 ``seen_offers``), reads what it needs and returns the result DataFrame
 without collecting it.  Parameters default to the documented values and the
 snapshot date of the tables.
+
+Jobs that change a table never touch the folder they read.  They write new
+versions below ``out_dir``, or below a new folder in the work folder, and
+return the rows written.
 """
 
 from __future__ import annotations
@@ -14,20 +18,27 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.config import DEFAULT_AS_OF
 from pyspark.sql import functions as F
 
-from shelfwise.operators import catalogue, collaborative, content, features, hybrid, ingest, ledger, matching, pricing, recommend, reports, risk
-from shelfwise.sources.tables import read_table
+from shelfwise.operators import catalogue, collaborative, content, features, hybrid, ingest, ledger, matching, pricing, recommend, reports, risk, validation
+from shelfwise.plans.snapshots import read_snapshot, versions, write_snapshot
+from shelfwise.session import new_run_dir
+from shelfwise.sources.tables import read_table, table_path
 
 
 def _scored(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The scored product frame, kept once per job.
-
-    It is one row per lot and is read several times by most jobs.  Keeping
-    it also stops filters on its scores from being rewritten into the long
-    expressions that compute them.
-    """
+    """The scored product frame, one row per lot, worked out when it is read."""
     products = read_table(spark, tables_dir, "products")
     purchases = read_table(spark, tables_dir, "purchases")
-    return features.scored_products(products, purchases, as_of).persist()
+    return features.scored_products(products, purchases, as_of)
+
+
+def _scored_once(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The scored product frame of this run, written for jobs that read it several times."""
+    return _saved(_scored(spark, tables_dir, as_of), new_run_dir(spark, "scored-products"))
+
+
+def _saved(df: DataFrame, table_dir: str) -> DataFrame:
+    """Write ``df`` as a new version of a table and read that version."""
+    return df.sparkSession.read.schema(df.schema).parquet(write_snapshot(df, table_dir))
 
 
 # ---- product features --------------------------------------------------------------------------
@@ -126,8 +137,12 @@ def pricing_recommendations(spark, tables_dir, as_of=DEFAULT_AS_OF, min_urgency=
     return pricing.pricing_recommendations(_scored(spark, tables_dir, as_of), min_urgency, limit)
 
 
-def apply_markdowns(spark, tables_dir, as_of=DEFAULT_AS_OF, cap=50.0, step=2.5):
-    return pricing.markdowns(_scored(spark, tables_dir, as_of), cap, step)
+def apply_markdowns(spark, tables_dir, as_of=DEFAULT_AS_OF, cap=50.0, step=2.5, out_dir=None):
+    """Deeper discounts near expiry; writes them as ``markdowns`` and the product table that has them."""
+    out = out_dir or new_run_dir(spark, "markdowns")
+    changes = _saved(pricing.markdowns(_scored(spark, tables_dir, as_of), cap, step), f"{out}/markdowns")
+    write_snapshot(pricing.marked_down_snapshot(read_table(spark, tables_dir, "products"), changes), f"{out}/products")
+    return changes
 
 
 def expiry_curve_discounts(spark, tables_dir, as_of=DEFAULT_AS_OF):
@@ -146,39 +161,56 @@ def category_urgency(spark, tables_dir, as_of=DEFAULT_AS_OF):
 
 # ---- ingest -----------------------------------------------------------------------------------------
 
-def normalize_shoppers(spark, tables_dir):
-    return ingest.normalize_shoppers(read_table(spark, tables_dir, "shoppers"))
+def normalize_shoppers(spark, tables_dir, out_dir=None):
+    out = out_dir or new_run_dir(spark, "ingest")
+    return _saved(ingest.normalize_shoppers(read_table(spark, tables_dir, "shoppers")), f"{out}/shoppers")
 
 
-def normalize_products(spark, tables_dir):
-    return ingest.normalize_products(read_table(spark, tables_dir, "products"))
+def normalize_products(spark, tables_dir, out_dir=None):
+    out = out_dir or new_run_dir(spark, "ingest")
+    return _saved(ingest.normalize_products(read_table(spark, tables_dir, "products")), f"{out}/products")
 
 
-def clean_purchases(spark, tables_dir):
-    return ingest.clean_purchases(
-        read_table(spark, tables_dir, "purchases"),
-        read_table(spark, tables_dir, "products"),
-        read_table(spark, tables_dir, "shoppers"),
-    )
+def clean_purchases(spark, tables_dir, out_dir=None):
+    """Clean sales; writes them as ``purchases_clean`` and the others, with the rule they break, beside them."""
+    paths = ingest.write_clean_purchases(
+        read_table(spark, tables_dir, "purchases"), read_table(spark, tables_dir, "products"),
+        read_table(spark, tables_dir, "shoppers"), out_dir or new_run_dir(spark, "ingest"))
+    return spark.read.parquet(paths["clean"])
 
 
-def prune_expired(spark, tables_dir, as_of=DEFAULT_AS_OF):
-    _, kept_sales = ingest.prune_expired(
+def prune_expired(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir=None):
+    """Sales of lots that have not expired; writes the pruned products and purchases."""
+    out = out_dir or new_run_dir(spark, "pruned")
+    kept, kept_sales = ingest.prune_expired(
         read_table(spark, tables_dir, "products"), read_table(spark, tables_dir, "purchases"), as_of)
-    return kept_sales.select("transaction_id", "user_id", "product_id", "purchase_date", "quantity",
+    write_snapshot(kept, f"{out}/products")
+    return _saved(kept_sales, f"{out}/purchases").select("transaction_id", "user_id", "product_id", "purchase_date", "quantity",
                              "total_price_paid")
 
 
-def backfill_revenue(spark, tables_dir):
-    return ingest.backfill_revenue(read_table(spark, tables_dir, "products"), read_table(spark, tables_dir, "purchases"))
+def backfill_revenue(spark, tables_dir, out_dir=None):
+    """Revenue and stock of each lot from its sales; writes the product table that has them."""
+    out = out_dir or new_run_dir(spark, "backfill")
+    write_snapshot(ingest.backfilled_snapshot(*_pp(spark, tables_dir)), f"{out}/products")
+    return ingest.backfill_revenue(*_pp(spark, tables_dir))
 
 
-def merge_seen_offers(spark, tables_dir):
-    return ingest.merge_seen_offers(read_table(spark, tables_dir, "seen_offers"))
+def merge_seen_offers(spark, tables_dir, out_dir=None):
+    """The history of offer sightings after merging this batch into the last version below ``out_dir``."""
+    table = f"{out_dir or new_run_dir(spark, 'seen-offers')}/seen_offers"
+    history = read_snapshot(spark, table) if versions(spark, table) else None
+    return _saved(ingest.merge_seen_offers(read_table(spark, tables_dir, "seen_offers"), history), table)
 
 
-def feedback_to_purchases(spark, tables_dir):
-    return ingest.feedback_to_purchases(read_table(spark, tables_dir, "feedback"))
+def feedback_to_purchases(spark, tables_dir, out_dir=None):
+    """Feedback as history rows; those whose event is not in the history below ``out_dir`` yet are appended to it."""
+    history = f"{out_dir or new_run_dir(spark, 'interactions')}/interactions"
+    rows = ingest.feedback_to_purchases(read_table(spark, tables_dir, "feedback"))
+    done = versions(spark, history)
+    known = spark.read.parquet(*done).select("event_id") if done else None
+    write_snapshot(rows if known is None else rows.join(known, "event_id", "left_anti"), history)
+    return rows
 
 
 # ---- reports ----------------------------------------------------------------------------------------
@@ -293,7 +325,7 @@ def describe_columns(spark, tables_dir):
 
 
 def histograms(spark, tables_dir, as_of=DEFAULT_AS_OF, bins=30):
-    frame = _scored(spark, tables_dir, as_of)
+    frame = _scored_once(spark, tables_dir, as_of)
     series = frame.select(F.lit("days_until_expiry").alias("series"), F.col("d").cast("double").alias("value"))
     series = series.unionByName(frame.where(F.col("velocity") > 0).select(
         F.lit("velocity").alias("series"), F.col("velocity").alias("value")))
@@ -331,14 +363,14 @@ def popular_expiring(spark, tables_dir, as_of=DEFAULT_AS_OF, n=10):
 
 
 def plan_coverage(spark, tables_dir, as_of=DEFAULT_AS_OF, conversion_rate=0.3):
-    frame = _scored(spark, tables_dir, as_of)
+    frame = _scored_once(spark, tables_dir, as_of)
     plan = recommend.at_risk_campaign(read_table(spark, tables_dir, "shoppers"), frame, 3)
     return recommend.plan_coverage(plan, frame, conversion_rate)
 
 
 def recommendation_audit(spark, tables_dir, as_of=DEFAULT_AS_OF, n=5):
     shoppers = read_table(spark, tables_dir, "shoppers")
-    frame = _scored(spark, tables_dir, as_of)
+    frame = _scored_once(spark, tables_dir, as_of)
     lists = recommend.points_recommendations(shoppers, frame, n)
     return recommend.recommendation_audit(shoppers, read_table(spark, tables_dir, "purchases"), lists, n)
 
@@ -382,8 +414,6 @@ def _factors(spark, tables_dir, k):
     Later stages read the written tables instead of re-deriving them, and a
     lost executor costs a re-read, not a new factorisation.
     """
-    from shelfwise.session import new_run_dir
-
     run = new_run_dir(spark, "factors")
     collaborative.interaction_strengths(read_table(spark, tables_dir, "purchases")).write.parquet(f"{run}/strengths")
     strengths = spark.read.parquet(f"{run}/strengths")
@@ -401,7 +431,7 @@ def interaction_factors(spark, tables_dir, k=50):
 
 def collaborative_recommendations(spark, tables_dir, as_of=DEFAULT_AS_OF, n=10, k=50):
     shoppers = read_table(spark, tables_dir, "shoppers")
-    frame = _scored(spark, tables_dir, as_of)
+    frame = _scored_once(spark, tables_dir, as_of)
     strengths, factors = _factors(spark, tables_dir, k)
     popular = recommend.popular_expiring(shoppers, frame, read_table(spark, tables_dir, "purchases"), n)
     return collaborative.collaborative_recommendations(shoppers, frame, strengths, factors, popular, n)
@@ -410,7 +440,7 @@ def collaborative_recommendations(spark, tables_dir, as_of=DEFAULT_AS_OF, n=10,
 def hybrid_recommendations(spark, tables_dir, as_of=DEFAULT_AS_OF, n=10, k=50):
     shoppers = read_table(spark, tables_dir, "shoppers")
     purchases = read_table(spark, tables_dir, "purchases")
-    frame = _scored(spark, tables_dir, as_of)
+    frame = _scored_once(spark, tables_dir, as_of)
     strengths, factors = _factors(spark, tables_dir, k)
     recs = content_recommendations(spark, tables_dir, as_of, n)
     popular = recommend.popular_expiring(shoppers, frame, purchases, n)
@@ -419,14 +449,14 @@ def hybrid_recommendations(spark, tables_dir, as_of=DEFAULT_AS_OF, n=10, k=50):
 
 def _content_vecs(spark, tables_dir, as_of):
     products = read_table(spark, tables_dir, "products")
-    return content.dense_vectors(content.content_vectors(features.with_days(products, as_of))).persist()
+    return content.dense_vectors(content.content_vectors(features.with_days(products, as_of)))
 
 
 def hybrid_full(spark, tables_dir, as_of=DEFAULT_AS_OF, n=5, k=50):
     shoppers = read_table(spark, tables_dir, "shoppers")
     purchases = read_table(spark, tables_dir, "purchases")
     _, factors = _factors(spark, tables_dir, k)
-    return hybrid.hybrid_full(shoppers, _scored(spark, tables_dir, as_of), purchases, factors,
+    return hybrid.hybrid_full(shoppers, _scored_once(spark, tables_dir, as_of), purchases, factors,
                               _content_vecs(spark, tables_dir, as_of), n)
 
 
@@ -435,7 +465,7 @@ def top_user_plan(spark, tables_dir, as_of=DEFAULT_AS_OF, top_users=10, n=5, k=5
     purchases = read_table(spark, tables_dir, "purchases")
     _, factors = _factors(spark, tables_dir, k)
     chosen = hybrid.top_users(purchases, shoppers, top_users)
-    return hybrid.hybrid_full(shoppers, _scored(spark, tables_dir, as_of), purchases, factors,
+    return hybrid.hybrid_full(shoppers, _scored_once(spark, tables_dir, as_of), purchases, factors,
                               _content_vecs(spark, tables_dir, as_of), n, users=chosen)
 
 
@@ -453,15 +483,29 @@ def neighbor_deals(spark, tables_dir, as_of=DEFAULT_AS_OF):
 
 # ---- ledger and streams ----------------------------------------------------------------------------
 
-def price_orders(spark, tables_dir, as_of=DEFAULT_AS_OF):
-    return ledger.price_orders(read_table(spark, tables_dir, "order_requests"), _scored(spark, tables_dir, as_of),
-                               read_table(spark, tables_dir, "products"), read_table(spark, tables_dir, "shoppers"))
-
-
-def apply_purchases(spark, tables_dir):
-    out = ledger.apply_purchases(read_table(spark, tables_dir, "purchases"), read_table(spark, tables_dir, "products"),
-                                 read_table(spark, tables_dir, "shoppers"))
-    return out["products"]
+def price_orders(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir=None):
+    """Priced orders; writes the accepted ones as new sales and the others with the reason."""
+    out = out_dir or new_run_dir(spark, "orders")
+    orders = read_table(spark, tables_dir, "order_requests")
+    priced = _saved(ledger.price_orders(orders, _scored(spark, tables_dir, as_of), read_table(
+        spark, tables_dir, "products"), read_table(spark, tables_dir, "shoppers")), f"{out}/priced_orders")
+    asked = orders.distinct().join(priced, "order_id")
+    write_snapshot(asked.where("status = 'accepted'").select(
+        F.col("order_id").alias("transaction_id"), "user_id", "product_id",
+        F.to_date("received_at").alias("purchase_date"), "quantity", "price_paid_per_unit", "total_price_paid",
+        "discount_percent", "user_engaged_with_deal"), f"{out}/purchases")
+    write_snapshot(asked.where("status <> 'accepted'").select(orders.columns + ["status"]), f"{out}/rejected_orders")
+    return priced
+
+
+def apply_purchases(spark, tables_dir, out_dir=None):
+    """Stock and revenue after all sales; writes them, the decision on each sale and each shopper's last purchase."""
+    out = out_dir or new_run_dir(spark, "replay")
+    replayed = ledger.apply_purchases(read_table(spark, tables_dir, "purchases"), read_table(
+        spark, tables_dir, "products"), read_table(spark, tables_dir, "shoppers"))
+    write_snapshot(replayed["decisions"], f"{out}/decisions")
+    write_snapshot(replayed["shoppers"], f"{out}/shoppers")
+    return _saved(replayed["products"], f"{out}/products")
 
 
 def stock_ledger(spark, tables_dir):
@@ -469,26 +513,28 @@ def stock_ledger(spark, tables_dir):
                                read_table(spark, tables_dir, "shoppers"))
 
 
-def stream_stock_ledger(spark, tables_dir):
-    """Run the streaming ledger over the order requests to completion and return its rows."""
-    from shelfwise.session import new_run_dir
-    from shelfwise.sources.tables import table_path
+def stream_stock_ledger(spark, tables_dir, run_dir=None):
+    """Run the streaming ledger over the order requests to completion and return its rows.
+
+    Calls with the same ``run_dir`` go on where the last one stopped.
+    """
     from shelfwise.streaming.ledger import read_ledger, run_ledger
 
-    run = new_run_dir(spark, "stock-ledger")
+    run = run_dir or new_run_dir(spark, "stock-ledger")
     query = run_ledger(spark, table_path(tables_dir, "order_requests"), read_table(spark, tables_dir, "products"),
                        read_table(spark, tables_dir, "shoppers"), f"{run}/output", f"{run}/checkpoint")
     query.awaitTermination()
     return read_ledger(spark, f"{run}/output")
 
 
-def stream_feedback_retrain(spark, tables_dir, as_of=DEFAULT_AS_OF, retrain_every=100, k=50):
-    """Run the feedback stream to completion and return its retraining log."""
-    from shelfwise.session import new_run_dir
-    from shelfwise.sources.tables import table_path
+def stream_feedback_retrain(spark, tables_dir, as_of=DEFAULT_AS_OF, retrain_every=100, k=50, run_dir=None):
+    """Run the feedback stream to completion and return its retraining log.
+
+    Calls with the same ``run_dir`` go on where the last one stopped.
+    """
     from shelfwise.streaming.feedback import read_retrain_log, run_feedback
 
-    run = new_run_dir(spark, "feedback")
+    run = run_dir or new_run_dir(spark, "feedback")
     products = read_table(spark, tables_dir, "products")
     query = run_feedback(spark, table_path(tables_dir, "feedback"), read_table(spark, tables_dir, "purchases"),
                          features.with_days(products, as_of), run, retrain_every, k)
@@ -498,41 +544,49 @@ def stream_feedback_retrain(spark, tables_dir, as_of=DEFAULT_AS_OF, retrain_ever
 
 # ---- validation, refresh and the classifier ----------------------------------------------------------
 
-def validate_tables(spark, tables_dir):
-    from shelfwise.operators.validation import validate_tables as validate
-
-    return validate(read_table(spark, tables_dir, "shoppers"), read_table(spark, tables_dir, "products"),
-                    read_table(spark, tables_dir, "purchases"))
+def validate_tables(spark, tables_dir, out_dir=None):
+    """Violated constraints; writes them and their number per table and rule."""
+    out = out_dir or new_run_dir(spark, "validation")
+    found = _saved(validation.validate_tables(read_table(spark, tables_dir, "shoppers"), *_pp(spark, tables_dir)),
+                   f"{out}/violations")
+    write_snapshot(validation.violation_counts(found), f"{out}/violation_counts")
+    return found
 
 
-def nightly_refresh(spark, tables_dir, as_of=DEFAULT_AS_OF, k=50):
+def nightly_refresh(spark, tables_dir, as_of=DEFAULT_AS_OF, k=50, run_dir=None):
+    """Rebuild all derived tables; with the ``run_dir`` of a stopped run, only those that it lacks."""
     from shelfwise.plans.refresh import nightly_refresh as refresh
-    from shelfwise.session import new_run_dir
 
     return refresh(spark, read_table(spark, tables_dir, "products"), read_table(spark, tables_dir, "purchases"),
-                   as_of, new_run_dir(spark, "refresh"), k)
+                   as_of, run_dir or new_run_dir(spark, "refresh"), k)
 
 
 def _classifier(spark, tables_dir, as_of, seed):
     from shelfwise.operators import classifier
 
-    feats = classifier.classifier_features(_scored(spark, tables_dir, as_of), seed).persist()
+    feats = _saved(classifier.classifier_features(_scored(spark, tables_dir, as_of), seed),
+                   new_run_dir(spark, "lot-features"))
     model = classifier.train_risk_classifier(feats, seed)
     return feats, model
 
 
-def risk_classifier(spark, tables_dir, as_of=DEFAULT_AS_OF, seed=42):
+def risk_classifier(spark, tables_dir, as_of=DEFAULT_AS_OF, seed=42, out_dir=None):
+    """Score every lot; writes the model and the predictions for held-out lots."""
     from shelfwise.operators import classifier
 
+    out = out_dir or new_run_dir(spark, "risk-classifier")
     feats, model = _classifier(spark, tables_dir, as_of, seed)
-    return classifier.score_lots(model, feats)
+    model.write().overwrite().save(f"{out}/model")
+    scored = classifier.score_lots(model, feats)
+    write_snapshot(scored.where("is_test"), f"{out}/held_out_predictions")
+    return scored
 
 
 def classifier_report(spark, tables_dir, as_of=DEFAULT_AS_OF, seed=42):
     from shelfwise.operators import classifier
 
     feats, model = _classifier(spark, tables_dir, as_of, seed)
-    return classifier.classifier_report(classifier.score_lots(model, feats), model)
+    return classifier.classifier_report(classifier.score_lots(model, feats), model, feats)
 
 
 def approx_similar_products(spark, tables_dir, as_of=DEFAULT_AS_OF, k=10, seed=42):

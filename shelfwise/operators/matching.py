@@ -103,9 +103,7 @@ def profile_top_n(shoppers: DataFrame, candidates: DataFrame, base_score: dict,
     order = [F.round("score", 9).desc()] + tie_order
     top = top_per_group(cand, ["diet_rank", "allergies", "prefers_discount", "preferred_categories"], order, n)
     users = profiles.select("user_id", "diet_rank", "allergies", "prefers_discount", "preferred_categories")
-    # At most n rows per distinct profile: a bound known without running the ranking.
-    return join_small(users, top, ["diet_rank", "allergies", "prefers_discount", "preferred_categories"],
-                      salt_key="user_id", small_rows=prof_keys.count() * n)
+    return users.join(top, ["diet_rank", "allergies", "prefers_discount", "preferred_categories"])
 
 
 def group_top_n(shoppers: DataFrame, candidates: DataFrame, score: F.Column, n: int, tie_order: list) -> DataFrame:

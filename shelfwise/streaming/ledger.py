@@ -4,8 +4,9 @@ Each lot's running stock is the state of a ``applyInPandasWithState``
 operator keyed by product_id, so a lot's orders are applied by one task at
 a time while lots are spread over all tasks.  Within a micro-batch a lot's
 orders are applied in (received_at, order_id) order; batches arrive in
-arrival order.  Replayed copies of an order are dropped within the
-watermark on received_at, which only moves forward.
+arrival order, and an order that turns up late is applied when it does.
+The ids of all orders are kept as state, so a replayed copy is dropped
+however late it is, and no order is ever lost to a watermark.
 
 Each micro-batch is written to its own folder, overwritten on a retry, and
 the checkpoint records offsets and state, so a restarted query resumes
@@ -54,13 +55,9 @@ def _apply_orders(key, batches, state):
                         "status": status, "stock_after": pd.array(after, dtype="Int64")})
 
 
-def ledger_stream(spark: SparkSession, orders_path: str, products: DataFrame, shoppers: DataFrame,
-                  watermark: str = "1 hour") -> DataFrame:
+def ledger_stream(spark: SparkSession, orders_path: str, products: DataFrame, shoppers: DataFrame) -> DataFrame:
     """The streaming ledger DataFrame (not started) over order-request files at ``orders_path``."""
-    orders = read_stream(spark, orders_path, "order_requests")
-    # Watermarks need a zoned timestamp; arrival times are read as UTC.
-    orders = orders.withColumn("_arrival", F.col("received_at").cast("timestamp"))
-    orders = orders.withWatermark("_arrival", watermark).dropDuplicatesWithinWatermark(["order_id"])
+    orders = read_stream(spark, orders_path, "order_requests").dropDuplicates(["order_id"])
     lots = products.select("product_id", F.coalesce(F.col("inventory_quantity"), F.lit(DEFAULT_STOCK))
                            .cast("long").alias("start_stock"), F.lit(True).alias("_known_product"))
     users = shoppers.select("user_id").distinct().withColumn("_known_user", F.lit(True))
