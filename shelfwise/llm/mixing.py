@@ -66,6 +66,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
     sized = packed(docs.select(*[F.col(f"`{c}`") for c in columns]), *used).withColumn("mix_size", F.size(words_of(F.col("text"))).cast("long")).withColumns({
         "mix_class": F.floor(F.log2(F.col("mix_size") + 1.0) * 2).cast("int"),
         "mix_stratum": F.pmod(F.xxhash64(F.col("doc_id"), F.lit(seed)), F.lit(STRATA)).cast("int"),
+        "mix_tie": F.xxhash64("text"),
         "mix_source": F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit("")),
     })
     counts = sized.groupBy("mix_source", "source", "mix_class", "mix_stratum").agg(
@@ -78,7 +79,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
         F.col("mix_source").alias("s"), F.col("mix_class").alias("c"), F.col("mix_stratum").alias("t"), "before",
         F.col("source_size").alias("mix_source_size"), F.col("target").alias("mix_target"))
     inside = Window.partitionBy("mix_source", "mix_class", "mix_stratum").orderBy(
-        F.desc("mix_size"), "doc_id", F.xxhash64("text"))
+        F.desc("mix_size"), "doc_id", "mix_tie")
     ranked = sized.withColumn("mix_rank", F.row_number().over(inside))
     rate = F.when(F.col("mix_source_size") > 0, F.col("mix_target") / F.col("mix_source_size")).otherwise(0.0)
     place = F.col("before") + F.col("mix_rank")
