@@ -13,14 +13,17 @@ return the rows written.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.config import DEFAULT_AS_OF
 from pyspark.sql import functions as F
 
-from shelfwise.operators import catalogue, collaborative, content, features, hybrid, ingest, ledger, matching, pricing, recommend, reports, risk, validation
+from shelfwise.operators import catalogue, collaborative, content, erasure, features, history, hybrid, ingest, ledger, matching, pricing, recommend, reports, risk, validation
 from shelfwise.plans.snapshots import read_snapshot, versions, write_snapshot
 from shelfwise.session import new_run_dir
+from shelfwise.sources.exchange import export_table, load_table
 from shelfwise.sources.tables import read_table, table_path
 
 
@@ -36,6 +39,10 @@ def _scored_once(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> D
     return _saved(_scored(spark, tables_dir, as_of), new_run_dir(spark, "scored-products"))
 
 
+def _date(day) -> dt.date:
+    return day if isinstance(day, dt.date) else dt.date.fromisoformat(str(day)[:10])
+
+
 def _saved(df: DataFrame, table_dir: str) -> DataFrame:
     """Write ``df`` as a new version of a table and read that version."""
     return df.sparkSession.read.schema(df.schema).parquet(write_snapshot(df, table_dir))
@@ -213,6 +220,33 @@ def feedback_to_purchases(spark, tables_dir, out_dir=None):
     return rows
 
 
+def erase_shoppers(spark, tables_dir, as_of=DEFAULT_AS_OF, days=90, user_ids=None, out_dir=None):
+    """Rows removed per erased shopper; writes the five tables that hold shoppers without them."""
+    out = out_dir or new_run_dir(spark, "erasure")
+    tables = {name: read_table(spark, tables_dir, name)
+              for name in ("shoppers", "purchases", "order_requests", "feedback", "seen_offers")}
+    erased = _saved(erasure.shoppers_to_erase(tables["shoppers"], tables["purchases"], as_of, days, user_ids),
+                    new_run_dir(spark, "erased-shoppers"))
+    for name, table in tables.items():
+        write_snapshot(erasure.without_shoppers(table, erased), f"{out}/{name}")
+    del tables["shoppers"]
+    return erasure.erased_rows(erased, tables)
+
+
+def exchange_files(spark, tables_dir, out_dir=None):
+    """Export products, shoppers and purchases as CSV and JSON files; returns the products loaded back from both."""
+    out = out_dir or new_run_dir(spark, "exchange")
+    columns = ["product_id", "name", "category", "diet_type", "allergens", "expiry_date", "price_mrp", "cost_price",
+               "inventory_quantity", "updated_at"]
+    loaded = []
+    for fmt in ("csv", "json"):
+        for name in ("products", "shoppers", "purchases"):
+            export_table(read_table(spark, tables_dir, name), f"{out}/{fmt}/{name}", fmt)
+        loaded.append(load_table(spark, f"{out}/{fmt}/products", fmt, "products", columns).select(
+            F.lit(fmt).alias("format"), *columns))
+    return loaded[0].unionByName(loaded[1])
+
+
 # ---- reports ----------------------------------------------------------------------------------------
 
 def _pp(spark, tables_dir):
@@ -243,6 +277,14 @@ def waste_rate(spark, tables_dir, as_of=DEFAULT_AS_OF, weeks_back=6):
     return reports.waste_rate(*_pp(spark, tables_dir), as_of, weeks_back)
 
 
+def weekly_waste_by_category(spark, tables_dir, as_of=DEFAULT_AS_OF, weeks_back=6):
+    return reports.weekly_waste_by_category(read_table(spark, tables_dir, "products"), as_of, weeks_back)
+
+
+def waste_forecast(spark, tables_dir, as_of=DEFAULT_AS_OF, weeks=8):
+    return reports.waste_forecast(_scored(spark, tables_dir, as_of), as_of, weeks)
+
+
 def waste_trend(spark, tables_dir, as_of=DEFAULT_AS_OF, span=4, band=10.0):
     return reports.waste_trend(read_table(spark, tables_dir, "products"), as_of, span, band)
 
@@ -291,6 +333,23 @@ def revenue_leaders(spark, tables_dir, k=20):
     return reports.revenue_leaders(*_pp(spark, tables_dir), k)
 
 
+# ---- dated stock snapshots ---------------------------------------------------------------------------
+
+def stock_discrepancies(spark, tables_dir):
+    return history.stock_discrepancies(read_table(spark, tables_dir, "products_history"), *_pp(spark, tables_dir))
+
+
+def markdown_effect(spark, tables_dir, as_of=DEFAULT_AS_OF):
+    return history.markdown_effect(read_table(spark, tables_dir, "products_history"), *_pp(spark, tables_dir), as_of)
+
+
+def risk_flag_backtest(spark, tables_dir, as_of=DEFAULT_AS_OF, weeks=12):
+    """The dead-stock flag of the last ``weeks`` weeks against what was left at expiry."""
+    day = _date(as_of)
+    return history.risk_flag_backtest(*_pp(spark, tables_dir), read_table(spark, tables_dir, "products_history"), day,
+                                      [day - dt.timedelta(days=7 * w) for w in range(1, weeks + 1)])
+
+
 # ---- catalogue and profiling --------------------------------------------------------------------
 
 def browse_products(spark, tables_dir, as_of=DEFAULT_AS_OF, category=None, diet_type=None, min_discount=None,
@@ -353,6 +412,10 @@ def at_risk_campaign(spark, tables_dir, as_of=DEFAULT_AS_OF, n=3):
     return recommend.at_risk_campaign(read_table(spark, tables_dir, "shoppers"), _scored(spark, tables_dir, as_of), n)
 
 
+def campaign_offers(spark, tables_dir, as_of=DEFAULT_AS_OF, n=3):
+    return recommend.campaign_offers(read_table(spark, tables_dir, "shoppers"), _scored_once(spark, tables_dir, as_of), n)
+
+
 def rule_recommendations(spark, tables_dir, as_of=DEFAULT_AS_OF, n=10):
     return recommend.rule_recommendations(read_table(spark, tables_dir, "shoppers"), _scored(spark, tables_dir, as_of), n)
 
@@ -408,14 +471,14 @@ def interaction_strengths(spark, tables_dir):
     return collaborative.interaction_strengths(read_table(spark, tables_dir, "purchases"))
 
 
-def _factors(spark, tables_dir, k):
+def _factors(spark, purchases, k):
     """Strengths and rank-k factors, written once to the work folder and read back.
 
     Later stages read the written tables instead of re-deriving them, and a
     lost executor costs a re-read, not a new factorisation.
     """
     run = new_run_dir(spark, "factors")
-    collaborative.interaction_strengths(read_table(spark, tables_dir, "purchases")).write.parquet(f"{run}/strengths")
+    collaborative.interaction_strengths(purchases).write.parquet(f"{run}/strengths")
     strengths = spark.read.parquet(f"{run}/strengths")
     factors = collaborative.factorize(strengths, k)
     factors.user_factors.write.parquet(f"{run}/user_factors")
@@ -425,23 +488,45 @@ def _factors(spark, tables_dir, k):
 
 
 def interaction_factors(spark, tables_dir, k=50):
-    strengths, factors = _factors(spark, tables_dir, k)
+    strengths, factors = _factors(spark, read_table(spark, tables_dir, "purchases"), k)
     return collaborative.interaction_factors(strengths, factors)
 
 
 def collaborative_recommendations(spark, tables_dir, as_of=DEFAULT_AS_OF, n=10, k=50):
     shoppers = read_table(spark, tables_dir, "shoppers")
     frame = _scored_once(spark, tables_dir, as_of)
-    strengths, factors = _factors(spark, tables_dir, k)
+    strengths, factors = _factors(spark, read_table(spark, tables_dir, "purchases"), k)
     popular = recommend.popular_expiring(shoppers, frame, read_table(spark, tables_dir, "purchases"), n)
     return collaborative.collaborative_recommendations(shoppers, frame, strengths, factors, popular, n)
 
 
+def recommender_backtest(spark, tables_dir, cutoff="2025-07-02", days=14, n=10, k=50):
+    """Four recommenders, fed with what was known at ``cutoff``, against the sales of the ``days`` after it."""
+    cut = _date(cutoff)
+    shoppers = read_table(spark, tables_dir, "shoppers")
+    products, purchases = _pp(spark, tables_dir)
+    known = purchases.where(F.col("purchase_date") <= F.lit(cut))
+    frame = _saved(features.scored_products(products.where(F.col("packaging_date") <= F.lit(cut)), known, cut),
+                   new_run_dir(spark, "scored-products"))
+    popular = recommend.popular_expiring(shoppers, frame, known, n)
+    lists = {
+        "popular_expiring": popular,
+        "rule_recommendations": recommend.rule_recommendations(shoppers, frame, n),
+        "points_recommendations": recommend.points_recommendations(shoppers, frame, n),
+        "collaborative_recommendations": collaborative.collaborative_recommendations(
+            shoppers, frame, *_factors(spark, known, k), popular, n),
+    }
+    bought = purchases.where((F.col("quantity") >= 1) & (F.col("purchase_date") > F.lit(cut))
+                             & (F.col("purchase_date") <= F.lit(cut + dt.timedelta(days=days))))
+    bought = bought.select("user_id", "product_id").distinct().join(shoppers.select("user_id"), "user_id", "left_semi")
+    return recommend.list_hits(lists, bought)
+
+
 def hybrid_recommendations(spark, tables_dir, as_of=DEFAULT_AS_OF, n=10, k=50):
     shoppers = read_table(spark, tables_dir, "shoppers")
     purchases = read_table(spark, tables_dir, "purchases")
     frame = _scored_once(spark, tables_dir, as_of)
-    strengths, factors = _factors(spark, tables_dir, k)
+    strengths, factors = _factors(spark, read_table(spark, tables_dir, "purchases"), k)
     recs = content_recommendations(spark, tables_dir, as_of, n)
     popular = recommend.popular_expiring(shoppers, frame, purchases, n)
     return hybrid.hybrid_recommendations(shoppers, frame, purchases, strengths, factors, recs, popular, n)
@@ -455,7 +540,7 @@ def _content_vecs(spark, tables_dir, as_of):
 def hybrid_full(spark, tables_dir, as_of=DEFAULT_AS_OF, n=5, k=50):
     shoppers = read_table(spark, tables_dir, "shoppers")
     purchases = read_table(spark, tables_dir, "purchases")
-    _, factors = _factors(spark, tables_dir, k)
+    _, factors = _factors(spark, read_table(spark, tables_dir, "purchases"), k)
     return hybrid.hybrid_full(shoppers, _scored_once(spark, tables_dir, as_of), purchases, factors,
                               _content_vecs(spark, tables_dir, as_of), n)
 
@@ -463,7 +548,7 @@ def hybrid_full(spark, tables_dir, as_of=DEFAULT_AS_OF, n=5, k=50):
 def top_user_plan(spark, tables_dir, as_of=DEFAULT_AS_OF, top_users=10, n=5, k=50):
     shoppers = read_table(spark, tables_dir, "shoppers")
     purchases = read_table(spark, tables_dir, "purchases")
-    _, factors = _factors(spark, tables_dir, k)
+    _, factors = _factors(spark, read_table(spark, tables_dir, "purchases"), k)
     chosen = hybrid.top_users(purchases, shoppers, top_users)
     return hybrid.hybrid_full(shoppers, _scored_once(spark, tables_dir, as_of), purchases, factors,
                               _content_vecs(spark, tables_dir, as_of), n, users=chosen)
@@ -498,6 +583,43 @@ def price_orders(spark, tables_dir, as_of=DEFAULT_AS_OF, out_dir=None):
     return priced
 
 
+def book_orders(spark, tables_dir, as_of=DEFAULT_AS_OF, pricing="dynamic", out_dir=None):
+    """Book the order requests and return each lot's orders, stock, revenue and discount afterwards.
+
+    Writes the decisions as ``orders`` and, worked out from all of them, the
+    new sales, the rejected orders with their reason, the product table and
+    the shoppers' last purchases.  A further run with the same ``out_dir``
+    decides only orders that have no decision yet.
+    """
+    if pricing not in ("dynamic", "current"):
+        raise ValueError("pricing must be 'dynamic' or 'current'")
+    out = out_dir or new_run_dir(spark, "booking")
+    orders, products = read_table(spark, tables_dir, "order_requests"), read_table(spark, tables_dir, "products")
+    shoppers = read_table(spark, tables_dir, "shoppers")
+    if pricing == "dynamic":
+        discounts = _scored(spark, tables_dir, as_of).select("product_id", F.col("recommended_discount").alias("discount"))
+    else:
+        discounts = products.select("product_id", F.coalesce("current_discount_percent", F.lit(0)).alias("discount"))
+    done, stock = versions(spark, f"{out}/orders"), products
+    if done:
+        before = spark.read.parquet(*done)
+        orders = orders.join(before.select("order_id"), "order_id", "left_anti").select(orders.columns)
+        stock = ledger.with_figures(products, ledger.booked_products(products, before))
+    write_snapshot(ledger.decide_orders(orders, stock, shoppers, discounts), f"{out}/orders")
+    decisions = spark.read.parquet(*versions(spark, f"{out}/orders"))
+    accepted = decisions.where("status = 'accepted'").withColumn("purchase_date", F.to_date("received_at"))
+    write_snapshot(accepted.select(
+        F.col("order_id").alias("transaction_id"), "user_id", "product_id", "purchase_date", "quantity",
+        "price_paid_per_unit", "total_price_paid", "discount_percent", "user_engaged_with_deal"), f"{out}/purchases")
+    write_snapshot(decisions.where("status <> 'accepted'").select(*orders.columns, "status"), f"{out}/rejected_orders")
+    latest = accepted.groupBy("user_id").agg(F.max("purchase_date").alias("latest"))
+    write_snapshot(shoppers.join(latest, "user_id", "left").withColumn(
+        "last_purchase_date", F.greatest("last_purchase_date", "latest")).select(shoppers.columns), f"{out}/shoppers")
+    figures = ledger.booked_products(products, decisions)
+    write_snapshot(ledger.with_figures(products, figures), f"{out}/products")
+    return figures
+
+
 def apply_purchases(spark, tables_dir, out_dir=None):
     """Stock and revenue after all sales; writes them, the decision on each sale and each shopper's last purchase."""
     out = out_dir or new_run_dir(spark, "replay")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.exprs import as_date, days_until, div_or_zero, safe_div
+from shelfwise.operators.features import live
 from shelfwise.operators.ingest import normalize_products, sales
 
 MAX_WEEKS = 52
@@ -223,6 +224,51 @@ def weekly_expired_summary(products: DataFrame, as_of, weeks_back: int = 6, metr
     )
 
 
+def weekly_waste_by_category(products: DataFrame, as_of, weeks_back: int = 6) -> DataFrame:
+    """Per week and category, lots expired against lots on hand, and the category's share of the week's expiries.
+
+    Every category of the product table has a row in every week.
+    """
+    weeks_back = _check_weeks(weeks_back)
+    lots = normalize_products(products)
+    on_hand = _alive_weeks(lots, as_of, weeks_back).groupBy("week_number", "category").agg(
+        F.count(F.lit(1)).alias("lots_on_hand"))
+    expired = _expired_rows(products, as_of, weeks_back).groupBy("week_number", "category").agg(
+        F.count(F.lit(1)).alias("expired_lots"),
+        F.sum(F.col("inventory_quantity") * F.col("cost_price")).cast("decimal(38,2)").alias("expired_cost"))
+    rows = products.select("category").distinct().select(
+        "category", F.explode(F.sequence(F.lit(1), F.lit(weeks_back))).alias("week_number"))
+    rows = rows.join(on_hand, ["week_number", "category"], "left").join(expired, ["week_number", "category"], "left")
+    rows = rows.withColumns({
+        "lots_on_hand": F.coalesce("lots_on_hand", F.lit(0).cast("bigint")),
+        "expired_lots": F.coalesce("expired_lots", F.lit(0).cast("bigint")),
+        "expired_cost": F.coalesce("expired_cost", F.lit(0).cast("decimal(38,2)")),
+    })
+    week_total = F.sum("expired_lots").over(Window.partitionBy("week_number"))
+    return rows.select(
+        "week_number", F.date_sub(_week1_start(as_of), (F.col("week_number") - 1) * 7).alias("week_start"), "category",
+        "expired_lots", "lots_on_hand", "expired_cost",
+        (F.lit(100.0) * safe_div(F.col("expired_lots"), F.col("lots_on_hand"))).alias("waste_rate_pct"),
+        (F.lit(100.0) * div_or_zero(F.col("expired_lots"), week_total)).alias("share_pct"))
+
+
+def waste_forecast(frame: DataFrame, as_of, weeks: int = 8) -> DataFrame:
+    """Per coming week and category, the stock that will be left at expiry at today's sales pace, and its cost.
+
+    Takes the scored product frame; lots that expire on ``as_of`` are no longer live.
+    """
+    week = F.floor(F.datediff(F.col("expiry_date"), _week1_start(as_of)) / F.lit(7)).cast("int") + 1
+    unsold = F.greatest(F.lit(0.0), F.col("inv") - F.col("velocity") * F.col("d"))
+    lots = live(frame).select(week.alias("week_number"), "category", "inv", "cost_price", unsold.alias("unsold"))
+    return lots.where(F.col("week_number") <= weeks).groupBy("week_number", "category").agg(
+        F.count(F.lit(1)).alias("lots"),
+        F.sum(F.col("inv").cast("bigint")).alias("stock_units"),
+        F.sum("unsold").alias("expected_unsold"),
+        F.sum(F.col("unsold") * F.col("cost_price").cast("double")).alias("expected_loss"),
+    ).select("week_number", F.date_add(_week1_start(as_of), (F.col("week_number") - 1) * 7).alias("week_start"),
+             "category", "lots", "stock_units", "expected_unsold", "expected_loss")
+
+
 def _band(rate: F.Column) -> F.Column:
     return F.when(rate.isNull(), F.lit(None).cast("string")).when(rate < 5, "low").when(rate <= 10, "medium").otherwise("high")
 

@@ -90,6 +90,12 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         T.StructField("last_seen", _TS),
         T.StructField("discount_shown", T.IntegerType()),
     ]),
+    "products_history": T.StructType([
+        T.StructField("product_id", T.StringType()),
+        T.StructField("snapshot_date", T.DateType()),
+        T.StructField("inventory_quantity", T.IntegerType()),
+        T.StructField("current_discount_percent", T.DecimalType(5, 2)),
+    ]),
 }
 
 

@@ -9,7 +9,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["shoppers", "products", "purchases", "order_requests", "feedback", "seen_offers"]
+TABLES = ["shoppers", "products", "purchases", "order_requests", "feedback", "seen_offers", "products_history"]
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
