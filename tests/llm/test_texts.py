@@ -153,6 +153,28 @@ def test_base_scores_are_exact_and_pairs_help(docs, empty, texts):
     assert language_model.score_texts(empty).count() == 0
 
 
+def test_rare_pairs_count_in_a_large_corpus(spark, monkeypatch):
+    # With this share only the commonest words and pairs are frequent, as in a corpus of millions of words.
+    monkeypatch.setattr(language_model, "SHARE", 0.02)
+    rng = random.Random(4)
+    names = [f"w{int(rng.paretovariate(0.6)) % 400}" for _ in range(3000)]
+    texts = [" ".join(names[k:k + 20]) for k in range(0, 3000, 20)]
+    tokens = [[None, *t.split(), None] for t in texts]
+    learned = [ts for i, ts in enumerate(tokens) if zlib.crc32(str(i).encode()) % 7 != 2]
+    count = Counter(t for ts in learned for t in ts[1:])
+    pairs = {p: n for p, n in Counter(p for ts in learned for p in zip(ts, ts[1:])).items() if n >= 2}
+    given = Counter()
+    for (h, _), n in pairs.items():
+        given[h] += n
+    space = sum(count.values()) + len(count) + 1
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs).collect()}
+    for i, ts in enumerate(tokens):
+        want = sum(math.log10(pairs.get((h, w), 0) / (count[h] + 2) + (1 - given[h] / (count[h] + 2)) * (count[w] + 1) / space)
+                   for h, w in zip(ts, ts[1:]))
+        assert found[i] == pytest.approx(want)
+
+
 def test_mix_meets_its_targets(docs, empty, texts):
     rows = mixing.mix_sources(docs).collect()
     assert len(rows) == len(texts) + 1
