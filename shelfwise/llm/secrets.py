@@ -26,8 +26,9 @@ _NUMBERS = ["length", "digits", "capitals", "signs", "transitions", "variety", "
 def find_candidates(docs: DataFrame) -> DataFrame:
     """One row per possible secret in ``docs`` (doc_id, text, source): value, near words and path.
 
-    ``neighbours`` holds the two words before, the word after and what stands
-    before the value in its own word, in lower case.
+    A word can hold several, as in compact JSON or a URL.  ``neighbours`` holds
+    the two words before, the word after and what stands before the value in its
+    own word, back to the value before it, in lower case.
     """
     suspect = docs.where(F.col("text").rlike(CANDIDATE)).withColumn("words", words_of(F.col("text")))
 
@@ -37,11 +38,11 @@ def find_candidates(docs: DataFrame) -> DataFrame:
 
     found = suspect.select("doc_id", F.col("source").alias("path"), F.explode(
         F.filter(F.transform("words", described), lambda x: x.isNotNull())).alias("f"))
-    value = F.regexp_extract("f.word", CANDIDATE, 0)
-    before = F.regexp_extract("f.word", f"^(.*?){CANDIDATE}", 1)
-    near = F.concat(F.col("f.near"), F.array(before))
+    values = F.regexp_extract_all("f.word", F.lit(CANDIDATE), F.lit(0))
+    found = found.withColumn("between", F.split("f.word", CANDIDATE)).select("*", F.posexplode(values).alias("i", "value"))
+    near = F.concat(F.col("f.near"), F.array(F.get("between", F.col("i"))))
     plain = F.transform(near, lambda w: F.regexp_replace(F.lower(F.coalesce(w, F.lit(""))), r"[^\p{L}=:]+", ""))
-    return found.select("doc_id", "path", F.col("f.word_no").alias("word_no"), value.alias("value"),
+    return found.select("doc_id", "path", F.col("f.word_no").alias("word_no"), "value",
                         plain.alias("neighbours"))
 
 

@@ -76,6 +76,18 @@ def test_vectors_match_brute_force(spark):
     assert near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
+def test_every_candidate_in_a_word_is_found(spark):
+    # The keys are made up for the test.
+    docs = spark.createDataFrame([
+        (1, "see https://api.example.com/v1/users/12345?token=0f3c9a7be1d24c6f8a5b now", "a"),
+        (2, '{"id":"20240101123456","api_key":"9b1d0f3c7be1d24c6f8a"}', "a"),
+    ], "doc_id long, text string, source string")
+    found = {(r.doc_id, r.word_no, r.value): r.neighbours[3] for r in secrets.find_candidates(docs).collect()}
+    assert found == {
+        (1, 1, "com/v1/users/12345"): "https:apiexample", (1, 1, "0f3c9a7be1d24c6f8a5b"): "token=",
+        (2, 0, "20240101123456"): "id:", (2, 0, "9b1d0f3c7be1d24c6f8a"): "apikey:"}
+
+
 def test_secrets_are_told_from_false_alarms(spark):
     key = F.sha2(F.col("id").cast("string"), 256)
     made = spark.range(300).select(
