@@ -16,9 +16,11 @@ from shelfwise.llm.links import connected_components, deal_tiles, roots_of
 #: Reference vectors (pivots) are a sample of the data.  Their number follows the square root of the
 #: number of vectors, so the lists of the index grow no faster than that, within these bounds.
 PIVOTS = (32, 4096)
-#: Nearest pivots that describe a vector, and how many of them two vectors must share to be compared.
+#: Pivots are less parallel than this.  Otherwise a large group of near-copies would hold many pivots, all
+#: about equally near to each member, and chance would decide which of them a member is filed under.
+APART = 0.9
+#: Nearest pivots that a vector is filed under; two vectors that share one of them are compared.
 NEAREST = 8
-SHARED = 3
 CHUNK_ROWS = 1024
 
 
@@ -33,6 +35,15 @@ def unit_rows(rows: np.ndarray) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def spread_out(pivots: np.ndarray) -> np.ndarray:
+    """The unit vectors among ``pivots`` that are not nearly parallel to an earlier one that stays."""
+    close = pivots @ pivots.T >= APART
+    kept = np.zeros(len(pivots), dtype=bool)
+    for i, near in enumerate(close):
+        kept[i] = not (near & kept).any()
+    return pivots[kept]
+
+
 def _by_pivot(pivots: np.ndarray) -> object:
     """A row per vector and near pivot: the posting list, and all near pivots in order of nearness."""
     width, near = pivots.shape[1], min(NEAREST, len(pivots))
@@ -84,8 +95,7 @@ def _verify(cosine: float) -> object:
                 # A pair meets in every list that both vectors are in; the first pivot they share counts it.
                 shared = (near[a][:, :, None] == near[b][:, None, :]).any(axis=2)
                 first = np.where(shared, near[a], np.iinfo(np.int32).max).min(axis=1)
-                use = (first == pivot) & (shared.sum(axis=1) >= min(SHARED, near.shape[1]))
-                a, b = a[use], b[use]
+                a, b = a[first == pivot], b[first == pivot]
                 links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
                 root = roots_of(a, b, len(ids))
                 hit = np.flatnonzero(links)
@@ -106,8 +116,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
 
     Equal vectors are one class that carries its count, so a thousand copies
     cost one.  Each class is described by its nearest pivots in order and filed
-    under each of them; two vectors in one list that share enough pivots are
-    verified, and lists are compared in tiles of bounded size.  Vectors that
+    under each of them; all vectors in one list are compared, in tiles of bounded
+    size.  Vectors that
     are null, empty, zero or hold null or non-finite parts, and those without
     label, link with nothing.  A table holds vectors of one length; shorter ones
     link with their equals only.
@@ -123,7 +133,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
     sample = classes.orderBy(F.xxhash64("vec_id", F.lit(3)), "vec_id").limit(wanted).select("embedding").collect()
     width = max((len(r.embedding) for r in sample), default=0)
     if width:
-        pivots = unit_rows(np.array([r.embedding for r in sample if len(r.embedding) == width], dtype=np.float64))
+        pivots = spread_out(unit_rows(np.array(
+            [r.embedding for r in sample if len(r.embedding) == width], dtype=np.float64)))
         kind = vectors.schema["embedding"].dataType.simpleString()
         lists = classes.select("vec_id", "embedding", "label", "copies").mapInArrow(_by_pivot(pivots), (
             f"list string, vec_id long, copies long, pivot int, near binary, embedding {kind}"))

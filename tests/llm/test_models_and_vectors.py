@@ -76,6 +76,20 @@ def test_vectors_match_brute_force(spark):
     assert near_vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
+def test_links_inside_a_large_group_of_near_copies(spark, monkeypatch):
+    # As many pivots as a table of some ten thousand vectors has.
+    monkeypatch.setattr(near_vectors, "PIVOTS", (128, 4096))
+    rng = np.random.default_rng(6)
+    rows = rng.normal(size=(900, 32))
+    rows[::3] = rows[0] + rng.normal(size=(300, 32)) * 0.09
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    found = near_vectors.near_vectors(spark.createDataFrame(
+        [(i, row.tolist(), 1) for i, row in enumerate(rows)], "vec_id long, embedding array<double>, label int"))
+    assert links.sum() > 300 * 100
+    assert {r.vec_id: r.n_links for r in found.collect()} == dict(enumerate(links.tolist()))
+
+
 def test_every_candidate_in_a_word_is_found(spark):
     # The keys are made up for the test.
     docs = spark.createDataFrame([
