@@ -21,7 +21,7 @@ from shelfwise.config import DEFAULT_AS_OF
 from pyspark.sql import functions as F
 
 from shelfwise.operators import catalogue, collaborative, content, erasure, features, history, hybrid, ingest, ledger, matching, pricing, recommend, reports, risk, validation
-from shelfwise.plans.snapshots import read_snapshot, versions, write_snapshot
+from shelfwise.plans.snapshots import last_version, update_snapshot, versions, write_snapshot
 from shelfwise.session import new_run_dir
 from shelfwise.sources.exchange import export_table, load_table
 from shelfwise.sources.tables import read_table, table_path
@@ -205,18 +205,17 @@ def backfill_revenue(spark, tables_dir, out_dir=None):
 
 def merge_seen_offers(spark, tables_dir, out_dir=None):
     """The history of offer sightings after merging this batch into the last version below ``out_dir``."""
-    table = f"{out_dir or new_run_dir(spark, 'seen-offers')}/seen_offers"
-    history = read_snapshot(spark, table) if versions(spark, table) else None
-    return _saved(ingest.merge_seen_offers(read_table(spark, tables_dir, "seen_offers"), history), table)
+    table, batch = f"{out_dir or new_run_dir(spark, 'seen-offers')}/seen_offers", read_table(spark, tables_dir, "seen_offers")
+    return spark.read.parquet(update_snapshot(spark, table, lambda done: ingest.merge_seen_offers(
+        batch, spark.read.parquet(done[-1]) if done else None)))
 
 
 def feedback_to_purchases(spark, tables_dir, out_dir=None):
     """Feedback as history rows; those whose event is not in the history below ``out_dir`` yet are appended to it."""
     history = f"{out_dir or new_run_dir(spark, 'interactions')}/interactions"
     rows = ingest.feedback_to_purchases(read_table(spark, tables_dir, "feedback"))
-    done = versions(spark, history)
-    known = spark.read.parquet(*done).select("event_id") if done else None
-    write_snapshot(rows if known is None else rows.join(known, "event_id", "left_anti"), history)
+    update_snapshot(spark, history, lambda done: rows.join(
+        spark.read.parquet(*done).select("event_id"), "event_id", "left_anti") if done else rows)
     return rows
 
 
@@ -589,7 +588,8 @@ def book_orders(spark, tables_dir, as_of=DEFAULT_AS_OF, pricing="dynamic", out_d
     Writes the decisions as ``orders`` and, worked out from all of them, the
     new sales, the rejected orders with their reason, the product table and
     the shoppers' last purchases.  A further run with the same ``out_dir``
-    decides only orders that have no decision yet.
+    decides only orders that have no decision yet; of two runs at the same
+    time, the slower one raises StaleVersion and books nothing.
     """
     if pricing not in ("dynamic", "current"):
         raise ValueError("pricing must be 'dynamic' or 'current'")
@@ -600,12 +600,13 @@ def book_orders(spark, tables_dir, as_of=DEFAULT_AS_OF, pricing="dynamic", out_d
         discounts = _scored(spark, tables_dir, as_of).select("product_id", F.col("recommended_discount").alias("discount"))
     else:
         discounts = products.select("product_id", F.coalesce("current_discount_percent", F.lit(0)).alias("discount"))
-    done, stock = versions(spark, f"{out}/orders"), products
+    last, stock = last_version(spark, f"{out}/orders"), products
+    done = versions(spark, f"{out}/orders", last)
     if done:
         before = spark.read.parquet(*done)
         orders = orders.join(before.select("order_id"), "order_id", "left_anti").select(orders.columns)
         stock = ledger.with_figures(products, ledger.booked_products(products, before))
-    write_snapshot(ledger.decide_orders(orders, stock, shoppers, discounts), f"{out}/orders")
+    write_snapshot(ledger.decide_orders(orders, stock, shoppers, discounts), f"{out}/orders", after=last)
     decisions = spark.read.parquet(*versions(spark, f"{out}/orders"))
     accepted = decisions.where("status = 'accepted'").withColumn("purchase_date", F.to_date("received_at"))
     write_snapshot(accepted.select(
