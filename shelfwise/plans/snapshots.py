@@ -88,15 +88,20 @@ def write_snapshot(df: DataFrame, table_dir: str, after: int | None = None) -> s
     the version that was read.  If another one has been committed since, the
     table stays as it is and StaleVersion is raised.
     """
-    spark, name = df.sparkSession, f"data-{uuid.uuid4().hex}"
+    name = f"data-{uuid.uuid4().hex}"
     path = f"{table_dir.rstrip('/')}/{name}"
     df.write.mode("errorifexists").parquet(path)
+    commit_version(df.sparkSession, table_dir, name, after)
+    return path
+
+
+def commit_version(spark: SparkSession, table_dir: str, name: str, after: int | None = None) -> None:
+    """Make the finished folder ``name`` under ``table_dir`` the latest version; ``after`` as in ``write_snapshot``."""
     number = (last_version(spark, table_dir) if after is None else after) + 1
     while not create_file(spark, f"{table_dir.rstrip('/')}/{LOG}/{number:012d}", name):
         if after is not None:
             raise StaleVersion(f"{table_dir} has changed since version {after}")
         number += 1
-    return path
 
 
 def update_snapshot(spark: SparkSession, table_dir: str, change: Callable[[list[str]], DataFrame], attempts: int = 5) -> str:

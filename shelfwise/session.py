@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "shelfwise",
@@ -64,6 +64,13 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return _join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the work folder and read it back, so that nothing before it is worked out again."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _join(base: str, name: str) -> str:
     if "://" in base:
         return base.rstrip("/") + "/" + name

@@ -5,9 +5,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from shelfwise.operators import ingest, pricing
+from shelfwise.operators import features, ingest, pricing
 from shelfwise.operators.features import scored_products
-from shelfwise.plans.refresh import ORDER, load_refresh, nightly_refresh, refresh_builders
+from shelfwise.plans.refresh import ORDER, load_refresh, nightly_refresh, refresh_builders, run_folder
 from shelfwise.plans.snapshots import (
     LOG,
     StaleVersion,
@@ -70,15 +70,21 @@ def test_refresh_restart_gives_the_same_tables(spark, data_root):
     full = {r["table_name"]: r["row_count"] for r in nightly_refresh(spark, products, purchases, "2025-07-16", clean, 10).collect()}
     stopped = tempfile.mkdtemp(prefix="refresh-b-")
     builders = refresh_builders(products, purchases, "2025-07-16", 10)
+    folder = run_folder(products, purchases, "2025-07-16", 10, stopped)
     for name in ORDER[:3]:
-        builders[name]().write.parquet(f"{stopped}/{name}")
+        builders[name]().write.parquet(f"{folder}/{name}")
     # A table whose write never finished has no success marker and is rebuilt.
-    builders[ORDER[3]]().limit(1).write.parquet(f"{stopped}/{ORDER[3]}")
+    builders[ORDER[3]]().limit(1).write.parquet(f"{folder}/{ORDER[3]}")
     spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.get(
         spark.sparkContext._jsc.hadoopConfiguration()).delete(
-        spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{stopped}/{ORDER[3]}/_SUCCESS"), False)
+        spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/{ORDER[3]}/_SUCCESS"), False)
     resumed = {r["table_name"]: r["row_count"] for r in nightly_refresh(spark, products, purchases, "2025-07-16", stopped, 10).collect()}
     assert resumed == full
     reloaded = load_refresh(spark, stopped)
     assert set(reloaded) == set(ORDER)
     assert reloaded["product_thresholds"].count() == full["product_thresholds"]
+    # Another date in the same folder gives its own tables, and so do changed inputs.
+    nightly_refresh(spark, products, purchases, "2025-07-01", stopped, 10)
+    days = features.product_sales_metrics(purchases, "2025-07-01")
+    assert sorted(map(str, load_refresh(spark, stopped)["product_sales_metrics"].collect())) == sorted(map(str, days.collect()))
+    assert run_folder(products, purchases.limit(10), "2025-07-16", 10, stopped) != folder
