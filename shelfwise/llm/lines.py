@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.common import SPACES, corpus_table, packed, unpacked, written
@@ -14,18 +14,22 @@ from shelfwise.llm.common import SPACES, corpus_table, packed, unpacked, written
 LETTERS = "en"
 #: Candidate lines up to this number are sent to all tasks, so that the texts of the others stay put.
 FEW = 1_000_000
+#: More lines than this under one key are divided further before they meet, up to DEPTH times.
+CROWD = 16
+DEPTH = 4
 
 
-def segment_keys(line: Column, edits: int, probing: bool) -> Column:
-    """Hashes of the segments by which lines within ``edits`` edits find each other.
+def segments(line: Column, edits: int, probing: bool) -> list[tuple[Column, Column]]:
+    """Keys of the segments by which lines within ``edits`` edits find each other, each with the rest of the line.
 
     A line of length l is filed under its ``edits`` + 1 equal segments, one of
     which survives any ``edits`` edits.  A line that probes takes, for each
     length that a partner may have (its own or up to ``edits`` less), the
     substrings that can be such a segment: the places are limited by the edits
-    that still fit before and behind it.
+    that still fit before and behind it.  What two lines have left without a
+    segment they share is within ``edits`` edits again.
     """
-    size, keys = F.length(line), []
+    size, found = F.length(line), []
     for shorter in range(edits + 1 if probing else 1):
         other = size - shorter
         for i in range(edits + 1):
@@ -33,8 +37,10 @@ def segment_keys(line: Column, edits: int, probing: bool) -> Column:
             width = F.floor(other * (i + 1) / (edits + 1)).cast("int") - start
             low, high = max(-i, shorter - (edits - i)), min(i, shorter + (edits - i))
             for shift in range(low, high + 1) if probing else (0,):
-                keys.append(F.xxhash64(F.lit(i), other, line.substr(start + shift + 1, width)))
-    return F.array_distinct(F.array(*keys))
+                at = start + shift
+                found.append((F.xxhash64(F.lit(i), other, line.substr(at + 1, width)), F.concat(
+                    line.substr(F.lit(1), at), line.substr(at + width + 1, size))))
+    return found
 
 
 def letter_counts(line: Column) -> Column:
@@ -42,21 +48,66 @@ def letter_counts(line: Column) -> Column:
     return F.array(*[F.length(line) - F.length(F.replace(line, F.lit(c), F.lit(""))) for c in LETTERS])
 
 
+def under_keys(side: DataFrame, edits: int, probing: bool) -> DataFrame:
+    """(key, line_hash, counts, rest) for every segment of ``rest`` in ``side`` (line_hash, counts, parent, rest)."""
+    pieces = F.array(*[F.struct(F.xxhash64("parent", key).alias("key"), rest.alias("rest"))
+                       for key, rest in segments(F.col("rest"), edits, probing)])
+    return side.select("line_hash", "counts", F.explode(pieces).alias("piece")).select(
+        "piece.key", "line_hash", "counts", "piece.rest")
+
+
+def meetings(filed: DataFrame, probes: DataFrame, edits: int, crowd: int | None) -> DataFrame:
+    """Pairs (a, b) of different lines under one key whose letter counts are close.
+
+    Where more than ``crowd`` lines are filed under a key, their pairs are left
+    out; each line that probes there gives one row with the key and no a.
+    """
+    a, b = (side.select("key", F.col("line_hash").alias(k), F.col("counts").alias(f"{k}_counts"))
+            for k, side in (("a", filed), ("b", probes)))
+    pair = reduce(lambda x, y: x & y, [
+        F.abs(F.get("a_counts", F.lit(k)) - F.get("b_counts", F.lit(k))) <= edits for k in range(len(LETTERS))],
+        F.col("a") != F.col("b"))
+    if crowd is None:
+        return a.join(b, "key").where(pair).select(F.lit(None).cast("long").alias("key"), "a", "b")
+    same_key = Window.partitionBy("key").orderBy("a")
+    everyone = same_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    a = a.withColumns({"crowded": F.count(F.lit(1)).over(everyone) > crowd, "place": F.row_number().over(same_key)})
+    met = a.where(~F.col("crowded") | (F.col("place") == 1)).join(b, "key").where(F.col("crowded") | pair)
+    return met.select(F.when(F.col("crowded"), F.col("key")).alias("key"), F.when(~F.col("crowded"), F.col("a")).alias("a"), "b")
+
+
+def close_pairs(lines: DataFrame, edits: int) -> DataFrame:
+    """Pairs (a, b) of lines that may be within ``edits`` edits; none that are is missing.
+
+    Lines that share a segment meet.  If many share one, they are divided
+    further: without it they are still within ``edits`` edits, so they must
+    share a segment of the rest as well.  After DEPTH rounds only lines that
+    agree in nearly everything are left under one key, and all of them meet.
+    """
+    whole = lines.select("line_hash", "counts", F.lit(0).cast("long").alias("parent"), F.col("line").alias("rest"))
+    sides, found = [whole, whole], []
+    for depth in range(DEPTH + 1):
+        last = depth == DEPTH
+        met = written(meetings(under_keys(sides[0], edits, False), under_keys(sides[1], edits, True), edits,
+                               None if last else CROWD), "line-pairs")
+        found.append(met.where("a is not null").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
+        crowded = met.where("key is not null")
+        if last or crowded.isEmpty():
+            break
+        here, keys = crowded.select(F.col("b").alias("line_hash")).distinct(), crowded.select("key").distinct()
+        sides = [written(under_keys(side.join(here, "line_hash", "left_semi"), edits, probing).join(
+            keys, "key", "left_semi").withColumnRenamed("key", "parent").distinct(), "crowded-lines")
+            for side, probing in zip(sides, (False, True))]
+    return written(reduce(DataFrame.union, found).distinct(), "line-pairs")
+
+
 def close_lines(lines: DataFrame, edits: int) -> DataFrame:
     """Lines that have an earlier line within ``edits`` edits: (line_hash).
 
     ``lines`` has one row per different line: line_hash, line, its letter counts
     counts, first_doc, first_line.
     """
-    filed = lines.select(F.explode(segment_keys(F.col("line"), edits, False)).alias("key"),
-                             F.col("line_hash").alias("a"), F.col("counts").alias("a_counts"))
-    probes = lines.select(F.explode(segment_keys(F.col("line"), edits, True)).alias("key"),
-                              F.col("line_hash").alias("b"), F.col("counts").alias("b_counts"))
-    close = reduce(lambda x, y: x & y, [
-        F.abs(F.get("a_counts", F.lit(k)) - F.get("b_counts", F.lit(k))) <= edits for k in range(len(LETTERS))])
-    met = filed.join(probes, (filed.key == probes.key) & (F.col("a") != F.col("b")) & close)
-    pairs = met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    pairs = written(pairs, "line-pairs")
+    pairs = close_pairs(lines, edits)
     asked = pairs.select(F.col("a").alias("line_hash")).union(pairs.select("b")).distinct()
     texts = lines.join(F.broadcast(asked) if pairs.count() <= FEW else asked, "line_hash", "left_semi")
     one, two = (texts.select(F.col("line_hash").alias(k), F.col("line").alias(f"{k}_line"),

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.llm import language_model, lines, mixing, near_copies, quality, repeated_text
 
@@ -136,6 +137,23 @@ def test_lines_match_brute_force(spark, empty, edits):
     assert lines.drop_repeated_lines(empty, edits).count() == 0
 
 
+@pytest.mark.parametrize("edits", [1, 2])
+def test_lines_with_a_common_half_meet_only_near_ones(spark, edits, monkeypatch):
+    monkeypatch.setattr(lines, "CROWD", 5)
+    rng = random.Random(9)
+    shared = "all of these begin alike: "
+    made = sorted({shared + "".join(rng.choice("abcdefghijklmnop") for _ in range(26)) for _ in range(300)})
+    near = [line[:at] + rng.choice(["", "#", line[at] + "#"]) + line[at + 1:] for line in made[::10] for at in (30, 45)]
+    every = sorted({*made, *near})
+    table = spark.createDataFrame(list(enumerate(every)), "line_hash long, line string").withColumn(
+        "counts", lines.letter_counts(F.col("line")))
+    pairs = {(r.a, r.b) for r in lines.close_pairs(table, edits).collect()}
+    want = {(i, j) for j, b in enumerate(every) for i, a in enumerate(every[:j])
+            if abs(len(a) - len(b)) <= edits and distance(a, b) <= edits}
+    assert len(want) >= 60 and want <= pairs
+    assert len(pairs) < 20 * len(every)
+
+
 def test_base_scores_are_exact_and_pairs_help(docs, empty, texts):
     tokens = [[*words(t), None] for t in texts]
     held = [zlib.crc32(str(i).encode()) % 7 == 2 for i in range(len(texts))]
