@@ -88,16 +88,20 @@ def close_pairs(lines: DataFrame, edits: int) -> DataFrame:
     sides, found = [whole, whole], []
     for depth in range(DEPTH + 1):
         last = depth == DEPTH
-        met = written(meetings(under_keys(sides[0], edits, False), under_keys(sides[1], edits, True), edits,
-                               None if last else CROWD), "line-pairs")
+        keyed = [under_keys(side, edits, probing) for side, probing in zip(sides, (False, True))]
+        met = written(meetings(*keyed, edits, None if last else CROWD), "line-pairs")
         found.append(met.where("a is not null").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")))
         crowded = met.where("key is not null")
         if last or crowded.isEmpty():
             break
-        here, keys = crowded.select(F.col("b").alias("line_hash")).distinct(), crowded.select("key").distinct()
-        sides = [written(under_keys(side.join(here, "line_hash", "left_semi"), edits, probing).join(
-            keys, "key", "left_semi").withColumnRenamed("key", "parent").distinct(), "crowded-lines")
-            for side, probing in zip(sides, (False, True))]
+        if not depth:
+            # Every line that is filed under a crowded key also probes there.
+            here = whole.join(crowded.select(F.col("b").alias("line_hash")).distinct(), "line_hash", "left_semi")
+            keyed = [under_keys(here, edits, probing) for probing in (False, True)]
+        both = keyed[0].withColumn("probing", F.lit(False)).union(keyed[1].withColumn("probing", F.lit(True)))
+        rest = written(both.join(crowded.select("key").distinct(), "key", "left_semi").withColumnRenamed("key", "parent"),
+                       "crowded-lines")
+        sides = [rest.where(~F.col("probing")), rest.where("probing")]
     return written(reduce(DataFrame.union, found).distinct(), "line-pairs")
 
 
