@@ -27,11 +27,11 @@ from shelfwise.sources.exchange import export_table, load_table
 from shelfwise.sources.tables import read_table, table_path
 
 
-def _scored(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def _scored(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, **flag_limits) -> DataFrame:
     """The scored product frame, one row per lot, worked out when it is read."""
     products = read_table(spark, tables_dir, "products")
     purchases = read_table(spark, tables_dir, "purchases")
-    return features.scored_products(products, purchases, as_of)
+    return features.scored_products(products, purchases, as_of, **flag_limits)
 
 
 def _scored_once(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -78,12 +78,12 @@ def product_thresholds(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
 
 # ---- risk ------------------------------------------------------------------------------------------
 
-def dynamic_dead_stock_flags(spark, tables_dir, as_of=DEFAULT_AS_OF):
-    return risk.dynamic_dead_stock_flags(_scored(spark, tables_dir, as_of))
+def dynamic_dead_stock_flags(spark, tables_dir, as_of=DEFAULT_AS_OF, min_units=80, stock_share=0.5):
+    return risk.dynamic_dead_stock_flags(_scored(spark, tables_dir, as_of, min_units=min_units, stock_share=stock_share))
 
 
-def static_dead_stock_flags(spark, tables_dir, as_of=DEFAULT_AS_OF):
-    return risk.static_dead_stock_flags(_scored(spark, tables_dir, as_of))
+def static_dead_stock_flags(spark, tables_dir, as_of=DEFAULT_AS_OF, horizon=30, min_units=80):
+    return risk.static_dead_stock_flags(_scored(spark, tables_dir, as_of, horizon=horizon, min_units=min_units))
 
 
 def weighted_risk_scores(spark, tables_dir, as_of=DEFAULT_AS_OF):

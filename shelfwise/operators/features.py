@@ -287,11 +287,14 @@ def with_discount(frame: DataFrame) -> DataFrame:
     })
 
 
-def scored_products(products: DataFrame, purchases: DataFrame, as_of) -> DataFrame:
-    """The full product frame: metrics, thresholds, flags, risk, urgency and discount."""
+def scored_products(products: DataFrame, purchases: DataFrame, as_of, **flag_limits) -> DataFrame:
+    """The full product frame: metrics, thresholds, flags, risk, urgency and discount.
+
+    ``flag_limits`` are those of ``with_flags``.
+    """
     frame = product_frame(products, purchases, as_of)
     frame = with_thresholds(frame, as_of)
-    frame = with_flags(frame)
+    frame = with_flags(frame, **flag_limits)
     frame = with_weighted_risk(frame)
     frame = with_urgency(frame)
     return with_discount(frame)

@@ -44,3 +44,13 @@ def test_feedback_stream_appends_history_and_retrains(spark, data_root):
     assert log["total_rows"].max() == rows
     assert log["retrained"].any()
     assert log.loc[log["retrained"], "factor_rank"].max() == 5
+
+
+def test_flag_limits_are_parameters(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    static = jobs.static_dead_stock_flags(spark, tables, horizon=10, min_units=5).collect()
+    assert all(r.is_dead_stock_risk == (r.days_until_expiry <= 0 or (
+        r.days_until_expiry < 10 and r.velocity * r.days_until_expiry < 5)) for r in static)
+    dynamic = jobs.dynamic_dead_stock_flags(spark, tables, min_units=0, stock_share=0).collect()
+    assert all(r.is_dead_stock_risk == (r.days_until_expiry <= 0 or (
+        r.days_until_expiry <= r.threshold and r.velocity == 0)) for r in dynamic)
