@@ -264,7 +264,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
 def without_near_copies(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` but for those whose group of near-copies has a smaller doc_id."""
     gone = near_copies(docs, **options).where(~F.col("kept")).select(F.col("doc_id").alias("gone_id"))
-    return docs.join(gone, F.col("doc_id") == F.col("gone_id"), "left_anti")
+    return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -127,8 +127,7 @@ def good_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps."""
     bad = judge_quality(docs, **options).where(~F.col("kept")).select(
         F.col("doc_id").alias("bad_id"), F.col("text_key").alias("bad_key"))
-    return docs.join(bad, F.col("doc_id").eqNullSafe(F.col("bad_id")) & (F.xxhash64("text") == F.col("bad_key")),
-                     "left_anti")
+    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["bad_id"]) & (F.xxhash64(docs["text"]) == bad["bad_key"]), "left_anti")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

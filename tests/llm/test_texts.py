@@ -220,3 +220,11 @@ def test_quality_counts_match_brute_force(docs, empty, texts):
         assert r.base_failed == (len(w) < 20 or 100 * len(twice) > 30 * len(w))
         assert not (r.kept and r.base_failed)
     assert quality.judge_quality(empty).count() == 0
+
+
+def test_filters_keep_clashing_columns(spark):
+    rows = [(1, " ".join(f"word{i}" for i in range(40)), "en", "s", 7, 8), (2, "too short", "en", "s", 1, 2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, bad_id long, bad_key long")
+    assert [tuple(r) for r in quality.good_documents(docs).collect()] == rows[:1]
+    copies = docs.union(docs.where("doc_id = 1").withColumn("doc_id", F.lit(3).cast("long"))).withColumnRenamed("bad_id", "gone_id")
+    assert sorted(r.doc_id for r in near_copies.without_near_copies(copies).collect()) == [1, 2]
