@@ -338,6 +338,20 @@ def stock_discrepancies(spark, tables_dir):
     return history.stock_discrepancies(read_table(spark, tables_dir, "products_history"), *_pp(spark, tables_dir))
 
 
+def restore_products(spark, tables_dir, as_of="2025-07-02", out_dir=None):
+    """The lots as they stood when ``as_of`` began; the whole restored table is written below ``out_dir``."""
+    products, purchases = _pp(spark, tables_dir)
+    out = out_dir or new_run_dir(spark, "restored")
+    figures = _saved(history.restore_products(read_table(spark, tables_dir, "products_history"), products, purchases, as_of),
+                     f"{out}/restored_figures")
+    write_snapshot(ledger.with_figures(products, figures), f"{out}/products")
+    return figures
+
+
+def offer_conversion(spark, tables_dir):
+    return history.offer_conversion(read_table(spark, tables_dir, "seen_offers"), read_table(spark, tables_dir, "purchases"))
+
+
 def markdown_effect(spark, tables_dir, as_of=DEFAULT_AS_OF):
     return history.markdown_effect(read_table(spark, tables_dir, "products_history"), *_pp(spark, tables_dir), as_of)
 

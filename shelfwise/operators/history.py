@@ -1,4 +1,4 @@
-"""What dated stock snapshots tell: unexplained stock, the effect of markdowns, how past flags did.
+"""What dated records tell: stock on a past day, unexplained stock, the effect of markdowns and offers, how past flags did.
 
 Sales are summed per lot and day before they meet a lot's snapshots, so a
 best-selling lot brings one row per day, not one per sale.
@@ -44,6 +44,67 @@ def stock_discrepancies(history: DataFrame, products: DataFrame, purchases: Data
         (F.col("difference") * F.col("cost_price")).cast("decimal(38,2)").alias("value"))
 
 
+def restore_products(history: DataFrame, products: DataFrame, purchases: DataFrame, as_of) -> DataFrame:
+    """Stock, discount and revenue of each lot packaged by ``as_of``, as they stood when that day began.
+
+    Stock is that of the latest count, less the sales loaded since; a lot
+    never counted starts from its delivery.  Nothing recorded later has
+    any influence.
+    """
+    day = as_date(as_of)
+    known = history.where(F.col("snapshot_date") <= day).groupBy("product_id").agg(
+        F.max(F.when(F.col("inventory_quantity").isNotNull(), F.struct("snapshot_date", "inventory_quantity"))).alias("counted"),
+        F.max(F.when(F.col("current_discount_percent").isNotNull(),
+                     F.struct("snapshot_date", "current_discount_percent"))).alias("shown"))
+    loaded = sales(purchases, "product_id", "created_at", "quantity", "total_price_paid").groupBy(
+        "product_id", F.to_date("created_at").alias("day")).agg(
+        F.sum(F.col("quantity").cast("bigint")).alias("units"), F.sum("total_price_paid").alias("revenue")
+    ).where(F.col("day") < day)
+    since = F.col("counted").isNull() | (F.col("day") >= F.col("counted.snapshot_date"))
+    sold = loaded.join(known, "product_id", "left").groupBy("product_id").agg(
+        F.sum(F.when(since, F.col("units"))).alias("units"), F.sum("revenue").alias("revenue"))
+    start = F.coalesce("counted.inventory_quantity", "initial_inventory_quantity").cast("bigint")
+    return products.where(F.col("packaging_date") <= day).select("product_id", "initial_inventory_quantity").join(
+        known, "product_id", "left").join(sold, "product_id", "left").select(
+        "product_id", F.greatest(start - F.coalesce("units", F.lit(0)), F.lit(0)).cast("bigint").alias("inventory_quantity"),
+        F.coalesce("shown.current_discount_percent", F.lit(0)).cast("decimal(5,2)").alias("current_discount_percent"),
+        F.coalesce("revenue", F.lit(0)).cast("decimal(38,2)").alias("revenue_generated"))
+
+
+def offer_conversion(seen: DataFrame, purchases: DataFrame) -> DataFrame:
+    """How many offers of each discount were followed by sales, and what these brought.
+
+    A sale belongs to the last offer of its lot that the shopper saw by that
+    day.  Both sides shrink to one row per shopper, lot and day before they
+    meet, so the shared walk-in account brings few rows.
+    """
+    offers = seen.select("user_id", "product_id", "last_seen", "discount_shown").distinct()
+    pair = ["user_id", "product_id", "day"]
+    last = offers.where(F.col("last_seen").isNotNull()).withColumn("day", F.to_date("last_seen")).groupBy(*pair).agg(
+        F.max(F.struct("last_seen", "discount_shown")).alias("offer"))
+    sold = sales(purchases, "user_id", "product_id", "purchase_date", "quantity", "total_price_paid").where(
+        F.col("user_id").isNotNull() & F.col("product_id").isNotNull()).groupBy(
+        "user_id", "product_id", F.col("purchase_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("sales"), F.sum(F.col("quantity").cast("bigint")).alias("units"),
+        F.sum("total_price_paid").alias("revenue"))
+    so_far = Window.partitionBy("user_id", "product_id").orderBy("day")
+    followed = last.unionByName(sold, allowMissingColumns=True).withColumn(
+        "offer", F.last("offer", ignorenulls=True).over(so_far)).where("sales is not null and offer is not null")
+    converted = followed.groupBy("user_id", "product_id", "offer").agg(
+        *[F.sum(name).alias(name) for name in ("sales", "units", "revenue")]).select(
+        F.col("offer.discount_shown").alias("discount_shown"), F.lit(1).alias("converted"), "sales", "units", "revenue")
+    rows = offers.select("discount_shown", F.lit(1).alias("sightings")).unionByName(converted, allowMissingColumns=True)
+
+    def total(name: str) -> F.Column:
+        return F.coalesce(F.sum(name), F.lit(0))
+
+    return rows.groupBy("discount_shown").agg(
+        total("sightings").alias("sightings"), total("converted").alias("converted"),
+        (F.lit(100.0) * total("converted") / total("sightings")).alias("conversion_pct"),
+        total("sales").alias("sales"), total("units").alias("units"),
+        total("revenue").cast("decimal(38,2)").alias("revenue"))
+
+
 def markdown_effect(history: DataFrame, products: DataFrame, purchases: DataFrame, as_of) -> DataFrame:
     """Units sold per day before and after each lot's last discount change.
 

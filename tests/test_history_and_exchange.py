@@ -100,3 +100,43 @@ def test_hits_of_lists(spark):
     got = {r.list_name: tuple(r)[1:] for r in recommend.list_hits({"full": full, "none": full.limit(0)}, bought).collect()}
     assert got["full"] == (2, 50.0, pytest.approx(100 / 3))
     assert got["none"] == (2, 0.0, 0.0)
+
+
+def test_lots_as_they_stood_on_a_past_day(spark):
+    day = dt.date(2025, 7, 2)
+
+    def at(days, hour=9):
+        return dt.datetime(2025, 7, 2, hour) + dt.timedelta(days=days)
+
+    old = dt.date(2025, 6, 1)
+    products = frame(spark, "products", [product("P1", packaging_date=old), product("P2", packaging_date=old),
+                                         product("P3", packaging_date=day + dt.timedelta(days=1))])
+    snapshots = frame(spark, "products_history", [
+        {"product_id": "P1", "snapshot_date": day - dt.timedelta(days=5), "inventory_quantity": 50,
+         "current_discount_percent": Decimal("5.00")},
+        # The latest snapshot lacks the stock, so the one before it counts.
+        {"product_id": "P1", "snapshot_date": day, "inventory_quantity": None, "current_discount_percent": Decimal("20.00")},
+        {"product_id": "P1", "snapshot_date": day + dt.timedelta(days=1), "inventory_quantity": 1,
+         "current_discount_percent": Decimal("40.00")}])
+    purchases = frame(spark, "purchases", [
+        sale(1, "P1", old, 7, created_at=at(-6)), sale(2, "P1", old, 3, created_at=at(-5, 0)),
+        sale(2, "P1", old, 3, created_at=at(-5, 0)), sale(3, "P1", old, 9, created_at=at(0, 0)),
+        sale(4, "P2", old, 150, created_at=at(-1))])
+    rows = {r[0]: r[1:] for r in history.restore_products(snapshots, products, purchases, day).collect()}
+    assert rows == {"P1": (47, Decimal("20.00"), Decimal("100.00")), "P2": (0, Decimal("0.00"), Decimal("1500.00"))}
+
+
+def test_each_sale_follows_one_offer(spark):
+    day = dt.date(2025, 7, 2)
+
+    def seen(days, discount, uid="U1"):
+        return {"user_id": uid, "product_id": "P1", "discount_shown": discount,
+                "last_seen": dt.datetime(2025, 7, 2, 20) + dt.timedelta(days=days)}
+
+    offers = frame(spark, "seen_offers", [seen(0, 10), seen(0, 10), seen(0, None), seen(2, 30), seen(0, 10, "U2")])
+    purchases = frame(spark, "purchases", [
+        sale(1, "P1", day - dt.timedelta(days=1)), sale(2, "P1", day, 2), sale(3, "P1", day + dt.timedelta(days=1)),
+        sale(4, "P1", day + dt.timedelta(days=9)), sale(5, "P2", day), sale(5, "P2", day)])
+    rows = {r[0]: r[1:] for r in history.offer_conversion(offers, purchases).collect()}
+    assert rows == {10: (2, 1, 50.0, 2, 3, Decimal("30.00")), 30: (1, 1, 100.0, 1, 1, Decimal("10.00")),
+                    None: (1, 0, 0.0, 0, 0, Decimal("0.00"))}
