@@ -2,8 +2,9 @@
 
 CSV files have a header and hold lists as JSON text; JSON files hold one
 record per line.  Times are written as text without a zone, to the
-microsecond, so the session's time zone plays no part.  A CSV value may span
-lines, so one file is read by one task; the export writes one file per task.
+microsecond, so the session's time zone plays no part.  Files are compressed
+with gzip, as their text repeats itself, JSON above all.  One file is read by
+one task; the export writes one file per task.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ EMPTY_TEXT = "\ue000empty\ue000"
 
 
 def export_table(df: DataFrame, path: str, fmt: str) -> None:
-    """Write ``df`` as ``csv`` or ``json`` files below ``path``, which must not exist yet."""
+    """Write ``df`` as gzipped ``csv`` or ``json`` files below ``path``, which must not exist yet."""
     if fmt not in ("csv", "json"):
         raise ValueError("fmt must be 'csv' or 'json'")
 
@@ -37,7 +38,7 @@ def export_table(df: DataFrame, path: str, fmt: str) -> None:
                 else value.cast("string")).alias(field.name)
 
     rows = df.select([encoded(f) for f in df.schema.fields])
-    rows.write.format(fmt).options(**(CSV_OPTIONS if fmt == "csv" else {})).save(path)
+    rows.write.format(fmt).option("compression", "gzip").options(**(CSV_OPTIONS if fmt == "csv" else {})).save(path)
 
 
 def load_table(spark: SparkSession, path: str, fmt: str, table: str, columns: list[str] | None = None,

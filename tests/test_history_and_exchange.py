@@ -140,3 +140,10 @@ def test_each_sale_follows_one_offer(spark):
     rows = {r[0]: r[1:] for r in history.offer_conversion(offers, purchases).collect()}
     assert rows == {10: (2, 1, 50.0, 2, 3, Decimal("30.00")), 30: (1, 1, 100.0, 1, 1, Decimal("10.00")),
                     None: (1, 0, 0.0, 0, 0, Decimal("0.00"))}
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_exported_files_are_small(spark, out, fmt):
+    export_table(frame(spark, "products", [product(f"P{i}") for i in range(2000)]).coalesce(1), f"{out}/{fmt}", fmt)
+    size = spark.read.format("binaryFile").load(f"{out}/{fmt}").agg({"length": "sum"}).first()[0]
+    assert size < 50 * 2000
