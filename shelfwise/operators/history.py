@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.exprs import as_date, safe_div
-from shelfwise.operators.features import scored_products
+from shelfwise.operators.features import merged_sums, metrics_from, sales_sums, scored_lots
 from shelfwise.operators.ingest import normalize_products, sales
+from shelfwise.session import stored
 
 
 def _units_per_day(purchases: DataFrame, day: str) -> DataFrame:
@@ -162,14 +163,19 @@ def risk_flag_backtest(products: DataFrame, purchases: DataFrame, history: DataF
     """How much stock of flagged and of unflagged lots was left at expiry, per past cutoff date.
 
     Each flag is worked out from what was known on its cutoff date alone.
-    Lots that have expired by ``as_of`` and had a stock snapshot count.
+    Lots that have expired by ``as_of`` and had a stock snapshot count.  Sales
+    are summed once, per lot and the first cutoff that knows them, so more
+    cutoffs do not mean more passes over the sales.
     """
-    daily = _units_per_day(purchases, "purchase_date")
+    daily = stored(_units_per_day(purchases, "purchase_date"), "units-per-day")
+    known_by = F.array_min(F.array(*[F.when(F.col("purchase_date") <= as_date(c), as_date(c)) for c in cutoffs]))
+    sums = stored(sales_sums(purchases.where(F.col("purchase_date") <= as_date(max(cutoffs))), known_by.alias("known_by")),
+                  "sales-by-cutoff")
 
     def flags(cutoff) -> DataFrame:
         then = products_at(products, history, cutoff)
-        known_sales = purchases.where(F.col("purchase_date") <= as_date(cutoff))
-        flagged = scored_products(then.drop("stock_date"), known_sales, cutoff).select(
+        metrics = metrics_from(merged_sums(sums.where(F.col("known_by") <= as_date(cutoff))), cutoff)
+        flagged = scored_lots(then.drop("stock_date"), metrics, cutoff).select(
             "product_id", F.col("is_dead_stock_risk").cast("int").alias("flag"))
         lots = then.where((F.col("expiry_date") > as_date(cutoff)) & (F.col("expiry_date") < as_date(as_of))
                           & F.col("stock_date").isNotNull())

@@ -5,9 +5,10 @@ import tempfile
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise import jobs
-from shelfwise.operators import history, recommend
+from shelfwise.operators import features, history, recommend
 from shelfwise.plans.snapshots import read_snapshot
 from shelfwise.sources.exchange import export_table, load_table
 
@@ -147,3 +148,12 @@ def test_exported_files_are_small(spark, out, fmt):
     export_table(frame(spark, "products", [product(f"P{i}") for i in range(2000)]).coalesce(1), f"{out}/{fmt}", fmt)
     size = spark.read.format("binaryFile").load(f"{out}/{fmt}").agg({"length": "sum"}).first()[0]
     assert size < 50 * 2000
+
+
+def test_sums_of_parts_give_the_sales_metrics(spark):
+    sales = frame(spark, "purchases", [sale(i, f"P{i % 3}", AS_OF - dt.timedelta(days=i), 1 + i % 4) for i in range(40)])
+    parts = features.sales_sums(sales, F.month("purchase_date").alias("month"))
+    merged = features.metrics_from(features.merged_sums(parts), AS_OF)
+    whole = features.product_sales_metrics(sales, AS_OF)
+    assert parts.count() > whole.count() == 3 and merged.dtypes == whole.dtypes
+    assert merged.orderBy("product_id").collect() == whole.orderBy("product_id").collect()
