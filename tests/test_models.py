@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfwise import jobs
 from shelfwise.operators import classifier, collaborative, content, features
+from shelfwise.operators import factors as factors_module
 from shelfwise.sources.tables import read_table
 
 
@@ -72,3 +73,32 @@ def test_classifier_recovers_static_rule(spark, data_root):
     scored = jobs.risk_classifier(spark, f"{data_root}/sf0.01").where("is_test").toPandas()
     assert len(scored) > 0
     assert (scored["prediction"] == scored["label"]).mean() >= 0.9
+
+
+def test_factors_in_parts_match_numpy(spark, monkeypatch):
+    """Many parts, and so many directions that only the leading ones are kept."""
+    for name, value in {"PART_ENTRIES": 300, "ROW_ENTRIES": 40, "BLOCK": 3, "MOST_SPARE": 9, "KEPT_SPARE": 3}.items():
+        monkeypatch.setattr(factors_module, name, value)
+    rng = np.random.default_rng(3)
+    dense = np.where(rng.random((60, 40)) < 0.3, rng.integers(1, 6, (60, 40)) * np.linspace(3, 0.5, 40), 0.0)
+    dense[0, :] = 1.0  # one heavy shopper who bought everything
+    rows = [(f"U{i:02d}", f"P{j:02d}", float(dense[i, j])) for i, j in zip(*np.nonzero(dense))]
+    strengths = spark.createDataFrame([*rows, (None, "P01", 2.0)], "user_id string, product_id string, strength double")
+    factors = collaborative.factorize(strengths, k=4)
+    got = collaborative.interaction_factors(strengths, factors, block_rows=16).collect()
+    u, s, vt = np.linalg.svd(dense, full_matrices=False)
+    best = (u[:, :4] * s[:4]) @ vt[:4]
+    assert len(got) == len(rows) + 1
+    for r in got:
+        wanted = best[int(r.user_id[1:]), int(r.product_id[1:])] if r.user_id else 0.0
+        assert r.predicted == pytest.approx(wanted, abs=1e-6)
+
+
+def test_factorising_sends_a_part_one_vector_per_lot(spark):
+    """A lot's vector is copied for each part of the shoppers, not for each of its buyers."""
+    rows = [(f"U{i:03d}", f"P{j}", 1.0 + (i * j) % 3) for i in range(200) for j in range(5)]
+    strengths = spark.createDataFrame(rows, "user_id string, product_id string, strength double")
+    parts = factors_module.Parts.of(strengths, len(rows))
+    assert parts.lots.count() == 5
+    ones = parts.lots.selectExpr("product_id", "array(1.0D) as v")
+    assert parts.by_user(ones).count() == 200
