@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.config import CATEGORIES, DIETS, GENDERS
 from shelfwise.functions.normalize import canonical_text
+from shelfwise.operators.ingest import dealt
 
 REQUIRED = {
     "shoppers": ["user_id", "age", "gender", "diet_type", "location_lat", "location_lon"],
@@ -68,7 +69,7 @@ def _violations(df: DataFrame, table: str) -> DataFrame:
     rows = df.select(F.col(key).cast("string").alias("row_key"),
                      F.explode(F.filter(F.array(*_row_rules(table)), lambda x: x.isNotNull())).alias("v"))
     rows = rows.select(F.lit(table).alias("table_name"), "row_key", "v.rule", "v.detail")
-    dupes = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
+    dupes = dealt(df.where(F.col(key).isNotNull()).select(key), key).groupBy(key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
         F.lit(table).alias("table_name"), F.col(key).cast("string").alias("row_key"),
         F.lit("duplicate_key").alias("rule"), F.lit(key).alias("detail"))
     return rows.unionByName(dupes)
