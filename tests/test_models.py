@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from shelfwise import jobs
 from shelfwise.operators import classifier, collaborative, content, features
 from shelfwise.operators import factors as factors_module
+from shelfwise.session import discard, stored_by
 from shelfwise.sources.tables import read_table
 
 
@@ -102,3 +103,19 @@ def test_factorising_sends_a_part_one_vector_per_lot(spark):
     assert parts.lots.count() == 5
     ones = parts.lots.selectExpr("product_id", "array(1.0D) as v")
     assert parts.by_user(ones).count() == 200
+
+
+def test_factorising_moves_only_the_newest_block(spark):
+    """Blocks found earlier stay where they are written, and a new one is added to them."""
+    held = stored_by(spark.createDataFrame([(s, 0, [1.0, 2.0]) for s in range(4)], "slice int, block int, v array<double>"),
+                     "blocks", "slice", 3)
+    held = stored_by(spark.createDataFrame([(s, 1, [float(s), 0.5]) for s in range(4)], "slice int, block int, v array<double>"),
+                     "blocks", "slice", 3, held)
+    shares = spark.createDataFrame([(p, s, [1], [p + 1.0]) for s in range(4) for p in range(2)],
+                                   "part int, slice int, spots array<int>, v array<double>")
+    found = factors_module.with_products(held, [1, 1], shares)
+    assert {r.slice: (r.v, r.products) for r in found.collect()} == {
+        s: ([0.0, 3.0], [6.0, 1.5, 9.0]) for s in range(4)}
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("Exchange hashpartitioning") == 1
+    discard(held)
