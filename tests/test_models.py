@@ -1,6 +1,7 @@
 """Models checked against brute force: SVD reconstruction, exact neighbours, classifier accuracy."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,3 +120,18 @@ def test_factorising_moves_only_the_newest_block(spark):
     plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert plan.count("Exchange hashpartitioning") == 1
     discard(held)
+
+
+def test_many_small_buckets_are_compared_in_one_call():
+    rng = np.random.default_rng(5)
+    vecs, code = rng.standard_normal((60, 4)), rng.integers(0, 12, 60)
+    part = code % 2 + rng.integers(0, 2, 60)
+    ids = [f"P{i:02d}" for i in rng.permutation(60)]
+    got = content._nearest_in_buckets(2)(pa.table({
+        "product_id": ids, "code": code, "part": part, "vec": vecs.tolist()})).to_pylist()
+    unit = vecs / np.linalg.norm(vecs, axis=1)[:, None]
+    wanted = set()
+    for i in range(60):
+        others = [j for j in range(60) if j != i and (code[j], part[j]) == (code[i], part[i])]
+        wanted |= {(ids[i], ids[j]) for j in sorted(others, key=lambda j: -unit[i] @ unit[j])[:2]}
+    assert {(r["left_id"], r["neighbor_id"]) for r in got} == wanted and len(got) == len(wanted)
